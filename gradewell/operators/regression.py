@@ -94,56 +94,50 @@ def error_summary(pred: DataFrame, group_cols: list[str], target: str = "score")
     )
 
 
-def _svr_kernel(p: int, thetas: np.ndarray, cs: np.ndarray, eps: np.ndarray):
-    """Per partition, for every model k: weighted moments and objective / dual pieces."""
+def _svr_kernel(p: int, thetas: np.ndarray, eps: float):
+    """Per partition and model: X~^T W X~, X~^T W y and sum|r| at the model's current fit."""
     import pyarrow as pa
 
-    k_models = len(cs)
-    q = p + 1
-
     def kernel(batches):
         acc = None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            col = batch.column("features")
-            x = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, p)
+            x = batch.column("features").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, p)
             y = batch.column("score").to_numpy(zero_copy_only=False).astype(np.float64)
             xt = np.column_stack([np.ones(len(y)), x])
+            residuals = y[:, None] - xt @ thetas.T
             parts = []
-            for k in range(k_models):
-                r = y - xt @ thetas[k]
-                w = 1.0 / np.maximum(np.abs(r), eps[k])
-                alpha = np.clip(cs[k] * r * w, -cs[k], cs[k])
-                m = (xt * w[:, None]).T @ xt
-                v = (xt * w[:, None]).T @ y
-                parts.append(
-                    np.concatenate([m.ravel(), v, xt.T @ alpha, [np.abs(r).sum(), alpha @ y, len(y)]])
-                )
+            for k in range(thetas.shape[0]):
+                r = residuals[:, k]
+                w = 1.0 / np.maximum(np.abs(r), eps)
+                xw = xt * w[:, None]
+                parts.append(np.concatenate([[np.abs(r).sum()], xw.T @ y, (xw.T @ xt).ravel()]))
             part = np.concatenate(parts)
             acc = part if acc is None else acc + part
         if acc is not None:
             yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], pa.list_(pa.float64()))], ["_v"])
 
-    return kernel, q
+    return kernel
 
 
 def fit_linear_svr(
     train: DataFrame,
     cs: list[float],
-    max_iter: int = 300,
-    tol: float = 1e-4,
+    max_iter: int = 150,
+    tol: float = 1e-7,
     eps_rel: float = 1e-7,
     width: int | None = None,
 ) -> dict[float, LinearModel]:
-    """Minimise 0.5 (|w|^2 + b^2) + C sum|y - b - x.w| for every C in ``cs`` in shared scans.
-
-    Majorising |r| by r^2 / (2 max(|r_k|, eps)) + const gives the weighted
-    ridge step (I + C X~^T W X~) theta = C X~^T W y, with X~ = [1, X].  The
-    dual value sum(a y) - 0.5 |X~^T a|^2 with a = clip(C r w, -C, C) bounds
-    the minimum from below; a fit stops when (objective - bound) / objective
-    is under ``tol``.  ``info`` reports iterations, the relative gap and
-    whether the gap was reached.  Fits that converged stop costing work.
+    """Minimise J = 0.5 (|w|^2 + b^2) + C sum|y - b - x.w| for every C in ``cs`` in shared scans.
+
+    Iteratively reweighted least squares: majorising |r| by
+    r^2 / (2 max(|r_k|, eps)) + const makes each step the weighted ridge
+    solve (I + C X~^T W X~) theta = C X~^T W y with X~ = [1, X], and J falls
+    at every step.  One scan per iteration serves every C still running; a
+    fit stops once J falls by less than ``tol`` (relative) in an iteration.
+    ``info`` holds the iterations, the objective J at the returned fit, the
+    last relative change and whether that stopping rule was met.
     """
     ship_package(train.sparkSession)
     data = train.select(
@@ -153,48 +147,43 @@ def fit_linear_svr(
         stats = data.agg(F.avg(F.abs("score")).alias("a"), F.first(F.size("features")).alias("w")).first()
         p = int(width if width is not None else (stats["w"] or 0))
         q = p + 1
-        eps_abs = eps_rel * max(float(stats["a"] or 0.0), 1e-12)
+        eps = eps_rel * max(float(stats["a"] or 0.0), 1e-12)
         cs_arr = np.asarray(cs, dtype=np.float64)
-        k_models = len(cs_arr)
-        thetas = np.zeros((k_models, q))
-        best = [None] * k_models
-        state = [{"iterations": 0, "gap": float("inf"), "objective": float("inf"), "converged": False} for _ in cs]
-        active = np.ones(k_models, dtype=bool)
-        stride = q * q + 2 * q + 3
-        for it in range(1, max_iter + 1):
+        theta = np.zeros((len(cs_arr), q))
+        best = theta.copy()
+        state = [{"iterations": 0, "objective": float("inf"), "change": float("inf"), "converged": False} for _ in cs]
+        active = np.ones(len(cs_arr), dtype=bool)
+        seg = 1 + q + q * q
+        for it in range(1, max_iter + 2):
             idx = np.flatnonzero(active)
-            kernel, _ = _svr_kernel(p, thetas[idx], cs_arr[idx], np.full(len(idx), eps_abs))
-            part = data.mapInArrow(kernel, "_v array<double>")
+            part = data.mapInArrow(_svr_kernel(p, theta[idx], eps), "_v array<double>")
             total = part.select(array_to_vector("_v").alias("_v")).agg(Summarizer.sum(F.col("_v")).alias("_s"))
             v = np.asarray(total.select(vector_to_array("_s")).first()[0])
             for j, k in enumerate(idx):
-                seg = v[j * stride : (j + 1) * stride]
-                m = seg[: q * q].reshape(q, q)
-                wy = seg[q * q : q * q + q]
-                xa = seg[q * q + q : q * q + 2 * q]
-                abs_sum, ay, _n = seg[q * q + 2 * q :]
+                chunk = v[j * seg : (j + 1) * seg]
                 c = cs_arr[k]
-                objective = 0.5 * thetas[k] @ thetas[k] + c * abs_sum
-                dual = ay - 0.5 * xa @ xa
                 st = state[k]
-                if objective < st["objective"]:
-                    best[k] = thetas[k].copy()
+                objective = 0.5 * theta[k] @ theta[k] + c * chunk[0]
+                if objective <= st["objective"]:
+                    change = (st["objective"] - objective) / max(abs(objective), 1e-300) if np.isfinite(st["objective"]) else float("inf")
                     st["objective"] = float(objective)
-                st["_dual"] = max(st.get("_dual", -float("inf")), float(dual))
-                st["gap"] = float((st["objective"] - st["_dual"]) / max(abs(st["objective"]), 1e-300))
-                st["iterations"] = it
-                if st["gap"] <= tol:
+                    best[k] = theta[k]
+                else:
+                    change = 0.0
+                st["change"] = float(change)
+                st["iterations"] = it - 1
+                if change <= tol or it > max_iter:
                     active[k] = False
-                    st["converged"] = True
+                    st["converged"] = bool(change <= tol)
                     continue
-                thetas[k] = np.linalg.solve(np.eye(q) + c * m, c * wy)
+                wy = chunk[1 : 1 + q]
+                m = chunk[1 + q :].reshape(q, q)
+                theta[k] = np.linalg.solve(np.eye(q) + c * m, c * wy)
             if not active.any():
                 break
-        models = {}
-        for k, c in enumerate(cs):
-            theta = best[k] if best[k] is not None else thetas[k]
-            info = {key: val for key, val in state[k].items() if not key.startswith("_")}
-            models[c] = LinearModel(weights=theta[1:].copy(), intercept=float(theta[0]), info=info)
-        return models
+        return {
+            c: LinearModel(weights=best[k][1:].copy(), intercept=float(best[k][0]), info=dict(state[k]))
+            for k, c in enumerate(cs)
+        }
     finally:
         data.unpersist()

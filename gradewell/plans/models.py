@@ -212,9 +212,9 @@ def fit_linear_svr(spark: SparkSession, folder: str, c: float = 1.0) -> DataFram
     pred = matrix.select("split", "score", regression.dot_column(F.col("features"), model.weights, model.intercept).alias("prediction"))
     errs = {r["split"]: r["mse"] for r in regression.error_summary(pred, ["split"]).collect()}
     info = model.info
-    schema = "c double, objective double, train_error double, test_error double, iterations int, converged boolean, gap double"
+    schema = "c double, objective double, train_error double, test_error double, iterations int, converged boolean"
     return spark.createDataFrame(
-        [(float(c), info["objective"], errs.get("train"), errs.get("test"), int(info["iterations"]), bool(info["converged"]), info["gap"])],
+        [(float(c), info["objective"], errs.get("train"), errs.get("test"), int(info["iterations"]), bool(info["converged"]))],
         schema,
     )
 
