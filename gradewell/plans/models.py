@@ -14,6 +14,9 @@ from gradewell.operators import diagnostics, modellog, regression
 from gradewell.operators.moments import moments
 from gradewell.plans.features import feature_names, pending_feature_rows, read_glove_matrix
 from gradewell.operators.labels import PROMPTS
+from gradewell.session import checkpoint_root
+from gradewell.sources.experiment_log import ExperimentLog
+from gradewell.sources.stages import fingerprint
 from gradewell.sources.tables import Tables
 
 SVR_CS = [1e-05, 0.0001, 0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0]
@@ -227,3 +230,70 @@ def grade_pending_essays(spark: SparkSession, folder: str) -> DataFrame:
     pred = regression.predict_with_table(rows, table, F.col("essay_set"))
     return pred.select("essay_id", "essay_set", F.col("prediction").alias("predicted_score"))
 
+
+
+def best_model_by_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest-test-error model per family and embedding in the experiment log."""
+    return modellog.best_model_by_family(Tables(spark, folder).model_runs)
+
+
+BEST_MODEL_BY_FAMILY_SQL = """
+WITH d AS (SELECT DISTINCT model, train_error, test_error FROM model_runs WHERE test_error IS NOT NULL),
+t AS (SELECT *,
+        CASE WHEN regexp_full_match(model, 'LR_[A-Za-z0-9]+') THEN 'ridge'
+             WHEN regexp_full_match(model, 'LR_[A-Za-z0-9]+_[0-9]+') THEN 'ridge_by_prompt'
+             WHEN regexp_full_match(model, 'SVM_[A-Za-z0-9]+_[^_]+') THEN 'svr'
+             WHEN regexp_full_match(model, 'NN_[A-Za-z0-9]+_[0-9]+_[0-9]+') THEN 'network' END AS family,
+        regexp_extract(model, '^[A-Z]+_([A-Za-z0-9]+)', 1) AS vec
+      FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY family, vec ORDER BY test_error, model) AS rn
+      FROM t WHERE family IS NOT NULL)
+SELECT family, vec, model, train_error, test_error FROM r WHERE rn = 1
+"""
+
+
+def experiment_log_path(spark: SparkSession, folder: str, name: str = "experiments") -> str:
+    """Shared location of the stored log for the tables of ``folder``."""
+    names = ("essay_texts", "lexicon", "correction_rules", "lemma_forms", "word_vectors", "model_runs")
+    fp = fingerprint(spark, name, {}, [f"{folder}/{n}.parquet" for n in names])
+    return f"{checkpoint_root(spark).rstrip('/')}/logs/{name}/{fp}"
+
+
+def run_experiments(spark: SparkSession, folder: str, log_root: str, stages: tuple[str, ...] = ("ridge", "svr")) -> DataFrame:
+    """The modelling job: each stage fits only models missing from the stored log.
+
+    The log starts from the distinct rows of ``model_runs``; after each stage
+    the merged log is written as a new version, so a rerun after any stop
+    resumes from the last complete version and refits nothing already logged.
+    """
+    log = ExperimentLog(spark, log_root)
+    current = log.read()
+    if current is None:
+        current = log.write(modellog.read_log(Tables(spark, folder).model_runs))
+    for stage in stages:
+        logged = modellog.logged_names(current)
+        if stage == "ridge":
+            results = _ridge_results(spark, folder, logged)
+        elif stage == "svr":
+            results, _info = _svr_results(spark, folder, logged)
+        else:
+            raise ValueError(f"unknown stage {stage!r}")
+        if results.limit(1).count() > 0:
+            current = log.write(modellog.merge(current, results))
+    return current
+
+
+def resume_experiments(spark: SparkSession, folder: str) -> DataFrame:
+    """Rerun the ridge and SVR job against its stored log: the final log, each model once."""
+    root = experiment_log_path(spark, folder)
+    run_experiments(spark, folder, root, ("ridge",))
+    return run_experiments(spark, folder, root)
+
+
+def update_model_log(batch: DataFrame, model_runs: DataFrame, out_path: str | None = None) -> DataFrame:
+    """Merge a results batch into the log: logged rows kept, unseen names appended, source tagged."""
+    merged = modellog.merge_with_source(modellog.read_log(model_runs), batch)
+    if out_path:
+        merged.coalesce(1).write.mode("overwrite").parquet(out_path)
+        return batch.sparkSession.read.parquet(out_path)
+    return merged
