@@ -187,15 +187,15 @@ def glove_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return read_glove_matrix(spark, folder).select("essay_id", "split", "score", "features")
 
 
-def corrected_pending(spark: SparkSession, folder: str) -> DataFrame:
+def corrected_pending(spark: SparkSession, folder: str, pending: DataFrame | None = None) -> DataFrame:
     """Pending essays run through the same counting and correction as the training corpus."""
     t = Tables(spark, folder)
     rules = spelling.load_rules(t.correction_rules)
-    pending = t.pending_essays.select(
+    pending = (pending if pending is not None else t.pending_essays).select(
         "essay_id", "essay_set", F.lit(None).cast("int").alias("domain1_score"), "essay"
     )
     return build_corrected_corpus(pending, t.lexicon, rules)
 
 
-def pending_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return embed_essays(spark, folder, corrected_pending(spark, folder))
+def pending_feature_rows(spark: SparkSession, folder: str, pending: DataFrame | None = None) -> DataFrame:
+    return embed_essays(spark, folder, corrected_pending(spark, folder, pending))

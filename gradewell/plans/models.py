@@ -222,13 +222,28 @@ def fit_linear_svr(spark: SparkSession, folder: str, c: float = 1.0) -> DataFram
     )
 
 
-def grade_pending_essays(spark: SparkSession, folder: str) -> DataFrame:
+def prompt_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-prompt ridge models fitted on the training split, as a model table."""
+    return _prompt_model_table(spark, fit_ridge_models(read_glove_matrix(spark, folder)))
+
+
+def grade_essays(spark: SparkSession, folder: str, models: DataFrame, pending: DataFrame | None = None) -> DataFrame:
+    """Featurise essays like the training corpus and apply their prompt's model."""
+    rows = pending_feature_rows(spark, folder, pending)
+    if pending is None:
+        pending = Tables(spark, folder).pending_essays
+    pred = regression.predict_with_table(rows, models, F.col("essay_set"))
+    graded = pending.select("essay_id", "essay_set").join(pred.select("essay_id", "prediction"), "essay_id", "left")
+    return graded.select("essay_id", "essay_set", F.col("prediction").alias("predicted_score"))
+
+
+def grade_pending_essays(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Every pending essay graded by its prompt's ridge model (a z-score); null without a model."""
-    matrix = read_glove_matrix(spark, folder)
-    table = _prompt_model_table(spark, fit_ridge_models(matrix))
-    rows = pending_feature_rows(spark, folder)
-    pred = regression.predict_with_table(rows, table, F.col("essay_set"))
-    return pred.select("essay_id", "essay_set", F.col("prediction").alias("predicted_score"))
+    graded = grade_essays(spark, folder, prompt_models(spark, folder))
+    if out_path is None:
+        out_path = f"{checkpoint_root(spark).rstrip('/')}/graded/{fingerprint(spark, 'graded', {}, [folder])}"
+    graded.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 
