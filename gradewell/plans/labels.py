@@ -241,3 +241,17 @@ SELECT_EXEMPLARS_SQL = f"""
 SELECT essay_id, essay FROM ({CURRENT_ESSAYS_SQL}) c
 WHERE essay_set = 1 AND domain1_score > 10 AND essay IS NOT NULL
 """
+
+
+def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate grade quintile cuts per prompt (rank error 0.01), from quantile sketches."""
+    from gradewell.operators.approx import score_quantiles
+
+    return score_quantiles(read_graded(spark, folder))
+
+
+def approx_rank_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentile rank (within 0.01) and its fifth, without sorting prompts."""
+    from gradewell.operators.approx import approx_ranks
+
+    return approx_ranks(read_graded(spark, folder))

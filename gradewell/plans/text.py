@@ -367,3 +367,31 @@ GROUP BY 1, 2 ORDER BY 1, 2
 
 
 FEATURES_BY_RANK_GROUP_SQL = _features_by_rank_group_sql()
+
+
+def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct lower-case letter terms per prompt of the current raw texts."""
+    from gradewell.operators.approx import distinct_terms
+
+    current = read_current(spark, folder)
+    terms = current.select("essay_set", F.explode(tx.letter_terms(F.col("essay"))).alias("term"))
+    return distinct_terms(terms)
+
+
+def approx_top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The 20 most frequent non-stop terms per prompt of the corrected essays, with counts.
+
+    Counts are combined map-side and ranked per term shard first, so the
+    reported counts carry no error at all, inside the allowed bound.
+    """
+    t = Tables(spark, folder)
+    terms = tokens.prompt_terms(read_corrected_corpus(spark, folder), t.stop_words)
+    return explore.top_terms(terms, k).select("essay_set", "term", "n")
+
+
+APPROX_DISTINCT_TERMS_SQL = f"""
+SELECT essay_set, CAST(count(DISTINCT term) AS DOUBLE) AS n_terms FROM (
+  SELECT essay_set, lower(unnest(regexp_extract_all(coalesce(essay, ''), '\\\\pL+'))) AS term
+  FROM ({CURRENT_ESSAYS_SQL}) c) t
+GROUP BY 1
+"""
