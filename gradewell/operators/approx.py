@@ -50,8 +50,11 @@ def approx_ranks(graded: DataFrame, points: int = 200, rank_error: float = 0.01)
     )
     joined = graded.join(stats, ["essay_set", "domain1_score"])
     idv = F.col("essay_id").cast("double")
-    frac = (F.size(F.filter("_q", lambda v: v < idv)) + F.lit(0.5)) / F.lit(points)
-    rank = (F.coalesce(F.col("_below"), F.lit(0)) + F.least(F.greatest(frac * F.col("_cnt"), F.lit(1.0)), F.col("_cnt").cast("double"))) / F.col("_n")
+    # With c quantile points below the id, its position inside the grade is
+    # about c * cnt / points + 1 (exact when the grade has few essays).
+    below_id = F.size(F.filter("_q", lambda v: v < idv))
+    within = F.least(below_id * F.col("_cnt") / F.lit(points) + F.lit(1.0), F.col("_cnt").cast("double"))
+    rank = (F.col("_below") + within) / F.col("_n")
     return joined.select("essay_id", "essay_set", rank.alias("rank")).withColumn(
         "rank_group",
         F.when(F.col("rank") <= 0.2, "0")

@@ -391,7 +391,7 @@ def approx_top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame
 
 APPROX_DISTINCT_TERMS_SQL = f"""
 SELECT essay_set, CAST(count(DISTINCT term) AS DOUBLE) AS n_terms FROM (
-  SELECT essay_set, lower(unnest(regexp_extract_all(coalesce(essay, ''), '\\\\pL+'))) AS term
+  SELECT essay_set, lower(unnest(regexp_extract_all(coalesce(essay, ''), '\\pL+'))) AS term
   FROM ({CURRENT_ESSAYS_SQL}) c) t
 GROUP BY 1
 """
