@@ -160,8 +160,8 @@ def regression_errors(spark: SparkSession, folder: str) -> DataFrame:
     return regression.error_summary(preds, ["model", "split"])
 
 
-def _ridge_results(spark: SparkSession, folder: str, skip: set[str], vec: str = "glove") -> DataFrame:
-    matrix = read_glove_matrix(spark, folder)
+def _ridge_results(spark: SparkSession, folder: str, skip: set[str], vec: str = "glove", matrix: DataFrame | None = None) -> DataFrame:
+    matrix = matrix if matrix is not None else read_glove_matrix(spark, folder)
     wanted = [f"LR_{vec}"] + [f"LR_{vec}_{s}" for s in PROMPTS]
     if all(w in skip for w in wanted):
         return modellog.empty_results(spark)
@@ -177,11 +177,11 @@ def ridge_experiments(spark: SparkSession, folder: str) -> DataFrame:
     return modellog.merge(log, _ridge_results(spark, folder, logged))
 
 
-def _svr_results(spark: SparkSession, folder: str, skip: set[str], vec: str = "glove") -> tuple[DataFrame, dict]:
+def _svr_results(spark: SparkSession, folder: str, skip: set[str], vec: str = "glove", matrix: DataFrame | None = None) -> tuple[DataFrame, dict]:
     todo = [c for c in SVR_CS if f"SVM_{vec}_{c_label(c)}" not in skip]
     if not todo:
         return modellog.empty_results(spark), {}
-    matrix = read_glove_matrix(spark, folder)
+    matrix = matrix if matrix is not None else read_glove_matrix(spark, folder)
     train = matrix.filter(F.col("split") == "train")
     fits = regression.fit_linear_svr(train, todo)
     parts = []
