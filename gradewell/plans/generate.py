@@ -17,7 +17,7 @@ def read_text_model(spark: SparkSession, folder: str, prompt: int = 1, min_score
     """The stored character model of the exemplar essays (rebuilt when inputs change)."""
 
     def build():
-        return generate.char_model(labels.select_exemplars(read_current(spark, folder), prompt, min_score), context)
+        return generate.char_model(labels.select_exemplars(read_current(spark, folder, ["essay_set", "domain1_score", "essay"]), prompt, min_score), context)
 
     params = {"prompt": prompt, "min_score": min_score, "context": context}
     return stored_stage(spark, "text_model", build, params, [os.path.join(folder, "essay_texts.parquet")])

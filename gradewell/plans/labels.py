@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
 from gradewell.operators import explore, labels
+from gradewell.session import checkpoint_root
+from gradewell.sources.stages import stored_stage
 from gradewell.sources.tables import Tables
 
 # Latest delivery per essay: the building block of the oracle SQL below.
@@ -27,16 +31,45 @@ WHERE essay_set BETWEEN 1 AND 8 AND domain1_score IS NOT NULL
 """
 
 
-def read_current(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.current_essays(Tables(spark, folder).essay_texts)
+LABEL_COLUMNS = ["essay_set", "domain1_score"]
+
+
+def read_current(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Current rows, keeping only ``columns`` (plus key and version) when given.
+
+    Rows sharing essay id and delivery time are identical, so narrowing the
+    columns before the merge gives the same rows; it keeps the essay text
+    out of the shuffle when a job does not need it, and lets the scan read
+    only those columns.
+    """
+    essays = Tables(spark, folder).essay_texts
+    if columns is not None:
+        keep = ["essay_id", *[c for c in columns if c not in ("essay_id", "received_at")], "received_at"]
+        essays = essays.select(*keep)
+    return labels.current_essays(essays)
+
+
+def read_graded(spark: SparkSession, folder: str, columns: list[str] | None = LABEL_COLUMNS) -> DataFrame:
+    return labels.graded_essays(read_current(spark, folder, columns))
+
 
+def read_labels(spark: SparkSession, folder: str, fraction: float = 0.7, seed: int = 42) -> DataFrame:
+    """The stored labels table: essay_id, essay_set, domain1_score, score, rank, rank_group, split.
 
-def read_graded(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.graded_essays(read_current(spark, folder))
+    Built once per version of the corpus and reused by every job that needs
+    labels.  The narrow graded rows are checkpointed first, so the several
+    passes over them (grade statistics, quantile buckets, split buckets) read
+    that small checkpoint instead of re-merging the corpus each time.
+    """
 
+    def build():
+        checkpoint_root(spark)
+        base = read_graded(spark, folder).select("essay_id", "essay_set", "domain1_score").checkpoint()
+        lab = labels.prepare_labels(base, fraction, seed)
+        return lab.join(base, ["essay_id", "essay_set"])
 
-def read_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.prepare_labels(read_graded(spark, folder))
+    inputs = [os.path.join(folder, "essay_texts.parquet")]
+    return stored_stage(spark, "labels", build, {"fraction": fraction, "seed": seed, "version": 1}, inputs)
 
 
 def current_essays(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +87,7 @@ DROP_UNSCORED_SQL = f"SELECT * FROM ({CURRENT_ESSAYS_SQL}) c WHERE domain1_score
 
 def normalize_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per-prompt z-score of each graded essay."""
-    return labels.normalize_scores(read_graded(spark, folder))
+    return read_labels(spark, folder).select("essay_id", "essay_set", "domain1_score", "score")
 
 
 NORMALIZE_SCORES_SQL = f"""
@@ -75,7 +108,7 @@ FROM ({GRADED_SQL}) g
 
 def percentile_rank(spark: SparkSession, folder: str) -> DataFrame:
     """k / n within the prompt, ordered by grade then essay id."""
-    return labels.percentile_rank(read_graded(spark, folder))
+    return read_labels(spark, folder).select("essay_id", "essay_set", "rank")
 
 
 PERCENTILE_RANK_SQL = f"SELECT essay_id, essay_set, k / n AS rank FROM ({POSITIONS_SQL}) p"
@@ -83,7 +116,7 @@ PERCENTILE_RANK_SQL = f"SELECT essay_id, essay_set, k / n AS rank FROM ({POSITIO
 
 def rank_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Right-closed fifths of the percentile rank."""
-    return labels.rank_groups(read_graded(spark, folder))
+    return read_labels(spark, folder).select("essay_id", "essay_set", "rank_group")
 
 
 RANK_GROUPS_SQL = f"""
@@ -105,7 +138,7 @@ FROM o
 
 def train_split(spark: SparkSession, folder: str) -> DataFrame:
     """The seeded 70 percent training sample, pooled over prompts."""
-    return labels.train_split(read_graded(spark, folder))
+    return read_labels(spark, folder).filter("split = 'train'").select("essay_id", "essay_set")
 
 
 TRAIN_SPLIT_SQL = f"SELECT essay_id, essay_set FROM ({SPLIT_SQL}) s WHERE split = 'train'"
@@ -113,7 +146,7 @@ TRAIN_SPLIT_SQL = f"SELECT essay_id, essay_set FROM ({SPLIT_SQL}) s WHERE split
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Graded essays outside the training sample."""
-    return labels.holdout_split(read_graded(spark, folder))
+    return read_labels(spark, folder).filter("split = 'test'").select("essay_id", "essay_set")
 
 
 HOLDOUT_SPLIT_SQL = f"SELECT essay_id, essay_set FROM ({SPLIT_SQL}) s WHERE split = 'test'"
@@ -121,7 +154,7 @@ HOLDOUT_SPLIT_SQL = f"SELECT essay_id, essay_set FROM ({SPLIT_SQL}) s WHERE spli
 
 def prepare_labels(spark: SparkSession, folder: str) -> DataFrame:
     """z-score, rank, rank group and split of every graded essay."""
-    return read_labels(spark, folder)
+    return read_labels(spark, folder).select("essay_id", "essay_set", "score", "rank", "rank_group", "split")
 
 
 PREPARE_LABELS_SQL = f"""
@@ -204,7 +237,7 @@ SELECT column_name, data_type, non_null, n_rows FROM (
 
 def count_by_prompt(spark: SparkSession, folder: str) -> DataFrame:
     """Current essays with text per prompt."""
-    return explore.count_by_prompt(read_current(spark, folder))
+    return explore.count_by_prompt(read_current(spark, folder, ["essay_set", "essay"]))
 
 
 COUNT_BY_PROMPT_SQL = f"""
@@ -214,7 +247,7 @@ SELECT essay_set, count(essay) AS n_essays FROM ({CURRENT_ESSAYS_SQL}) c GROUP B
 
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Grade statistics per prompt, the mean and deviation also as short text."""
-    return explore.score_distribution(read_current(spark, folder))
+    return explore.score_distribution(read_current(spark, folder, LABEL_COLUMNS))
 
 
 SCORE_DISTRIBUTION_SQL = f"""
@@ -234,7 +267,7 @@ FROM a ORDER BY essay_set
 
 def select_exemplars(spark: SparkSession, folder: str) -> DataFrame:
     """Raw texts of prompt-1 essays graded above 10."""
-    return labels.select_exemplars(read_current(spark, folder))
+    return labels.select_exemplars(read_current(spark, folder, ["essay_set", "domain1_score", "essay"]))
 
 
 SELECT_EXEMPLARS_SQL = f"""

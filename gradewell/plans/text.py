@@ -20,6 +20,7 @@ from gradewell.sources.tables import Tables
 
 # Whitespace as a DuckDB (RE2) character class, the same set as the Spark one.
 DUCK_WS = r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+TEXT_COLUMNS = ["essay_set", "essay"]
 DUCK_CURRENT_TEXT = f"SELECT essay_id, essay FROM ({CURRENT_ESSAYS_SQL}) c"
 
 
@@ -30,7 +31,7 @@ def _duck_literal_count(col: str, lit: str) -> str:
 
 def count_features(spark: SparkSession, folder: str) -> DataFrame:
     """Word count and the eight marker counts of every current essay's raw text."""
-    current = read_current(spark, folder)
+    current = read_current(spark, folder, TEXT_COLUMNS)
     return current.select("essay_id", *[c.alias(n) for n, c in tx.count_feature_columns(F.col("essay")).items()])
 
 
@@ -46,7 +47,7 @@ COUNT_FEATURES_SQL = _count_features_sql(CURRENT_ESSAYS_SQL)
 
 def blank_brackets(spark: SparkSession, folder: str) -> DataFrame:
     """Brackets, slashes and backslashes of every current essay replaced by spaces."""
-    return read_current(spark, folder).select("essay_id", tx.blank_brackets(F.col("essay")).alias("essay"))
+    return read_current(spark, folder, TEXT_COLUMNS).select("essay_id", tx.blank_brackets(F.col("essay")).alias("essay"))
 
 
 BLANK_BRACKETS_SQL = f"""
@@ -56,7 +57,7 @@ SELECT essay_id, translate(essay, '\\/()[]{{}}', '        ') AS essay FROM ({DUC
 
 def strip_placeholders(spark: SparkSession, folder: str) -> DataFrame:
     """Anonymisation markers (each with one following character) replaced by a space."""
-    return read_current(spark, folder).select("essay_id", tx.strip_placeholders(F.col("essay")).alias("essay"))
+    return read_current(spark, folder, TEXT_COLUMNS).select("essay_id", tx.strip_placeholders(F.col("essay")).alias("essay"))
 
 
 def _strip_sql() -> str:
@@ -71,7 +72,7 @@ STRIP_PLACEHOLDERS_SQL = _strip_sql()
 
 def shrink_whitespace(spark: SparkSession, folder: str) -> DataFrame:
     """Whitespace runs collapsed to one space, ends trimmed."""
-    return read_current(spark, folder).select("essay_id", tx.shrink_whitespace(F.col("essay")).alias("essay"))
+    return read_current(spark, folder, TEXT_COLUMNS).select("essay_id", tx.shrink_whitespace(F.col("essay")).alias("essay"))
 
 
 SHRINK_WHITESPACE_SQL = f"""
@@ -81,7 +82,7 @@ SELECT essay_id, trim(regexp_replace(essay, '[{DUCK_WS}]+', ' ', 'g'), ' ') AS e
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """Raw text split into word tokens with punctuation detached."""
-    return read_current(spark, folder).select("essay_id", tx.tokenize(F.col("essay")).alias("tokens"))
+    return read_current(spark, folder, TEXT_COLUMNS).select("essay_id", tx.tokenize(F.col("essay")).alias("tokens"))
 
 
 DUCK_TOKEN = f"[\\pL\\p{{Nd}}](?:[^{DUCK_WS}]*[\\pL\\p{{Nd}}])?|[^{DUCK_WS}]"
@@ -124,13 +125,13 @@ NORMALIZE_TOKENS_SQL = _normalized_sql(DUCK_CURRENT_TEXT)
 
 def normalize_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens lower-cased, reduced to letters, empties dropped."""
-    current = read_current(spark, folder)
+    current = read_current(spark, folder, TEXT_COLUMNS)
     return tokens.normalized_token_arrays(current)
 
 
 def _raw_lemmatized_long(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return tokens.lemmatized_long(read_current(spark, folder), t.lemma_forms)
+    return tokens.lemmatized_long(read_current(spark, folder, TEXT_COLUMNS), t.lemma_forms)
 
 
 def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +159,7 @@ def count_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Unknown-word occurrences plus correction-rule hits in every current essay's raw text."""
     t = Tables(spark, folder)
     rules = spelling.load_rules(t.correction_rules)
-    return spelling.count_errors(read_current(spark, folder).select("essay_id", "essay"), t.lexicon, rules)
+    return spelling.count_errors(read_current(spark, folder, TEXT_COLUMNS).select("essay_id", "essay"), t.lexicon, rules)
 
 
 def _count_errors_sql(source: str) -> str:
@@ -183,7 +184,7 @@ def correct_text(spark: SparkSession, folder: str) -> DataFrame:
     """Literal rules, then nearest-lexicon-word corrections, on every current essay."""
     t = Tables(spark, folder)
     rules = spelling.load_rules(t.correction_rules)
-    return spelling.correct_text(read_current(spark, folder).select("essay_id", "essay"), t.lexicon, rules)
+    return spelling.correct_text(read_current(spark, folder, TEXT_COLUMNS).select("essay_id", "essay"), t.lexicon, rules)
 
 
 # DuckDB's levenshtein counts bytes; mapping each Latin-1 letter to one distinct
@@ -303,7 +304,8 @@ def read_corrected_corpus(spark: SparkSession, folder: str, max_distance: int =
 
     def build():
         rules = spelling.load_rules(t.correction_rules)
-        graded = labels.graded_essays(labels.current_essays(t.essay_texts))
+        raw = t.essay_texts.select("essay_id", "essay_set", "domain1_score", "essay", "received_at")
+        graded = labels.graded_essays(labels.current_essays(raw))
         return build_corrected_corpus(graded, t.lexicon, rules, max_distance)
 
     inputs = [os.path.join(folder, f"{n}.parquet") for n in ("essay_texts", "lexicon", "correction_rules")]
@@ -373,7 +375,7 @@ def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct lower-case letter terms per prompt of the current raw texts."""
     from gradewell.operators.approx import distinct_terms
 
-    current = read_current(spark, folder)
+    current = read_current(spark, folder, TEXT_COLUMNS)
     terms = current.select("essay_set", F.explode(tx.letter_terms(F.col("essay"))).alias("term"))
     return distinct_terms(terms)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from gradewell.operators import labels as lo
 from gradewell.plans import labels as lj
 from gradewell.plans import text as tj
 
@@ -22,6 +23,11 @@ def test_current_rows_combine_map_side(spark, small_folder):
 
 
 def test_rank_window_is_bucketed(spark, small_folder):
-    plan = _plan(lj.percentile_rank(spark, small_folder))
+    plan = _plan(lo.percentile_rank(lj.read_graded(spark, small_folder)))
     assert "_bucket" in plan
     assert "CartesianProduct" not in plan
+
+
+def test_label_jobs_read_the_stored_labels(spark, small_folder):
+    plan = _plan(lj.percentile_rank(spark, small_folder))
+    assert "Exchange" not in plan and "Window" not in plan
