@@ -24,6 +24,8 @@ def _essays(spark):
         (3, 9, None, 1, 1, None, 2, 1, t(2026, 3, 3)),
         (3, 9, None, 1, 1, None, 2, 1, t(2026, 3, 3)),
         (4, 1, 'He said ""hi"" —ok', 3, 3, 6, 6, None, t(2026, 2, 1)),
+        (5, 3, "\n", 0, 1, None, 1, None, t(2026, 2, 2)),
+        (6, 3, "  padded\u00a0 ", 1, 1, None, 1, None, t(2026, 2, 3)),
     ]
     return spark.createDataFrame(rows, ESSAY_SCHEMA)
 
