@@ -4,8 +4,7 @@ Ridge is solved exactly from the grouped moment matrices (one scan for every
 group).  The linear support-vector regressor (absolute loss, penalised
 intercept) is fitted by iteratively reweighted least squares: each iteration
 is one scan that, for every penalty value at once, sums a weighted moment
-matrix, the objective and a dual bound.  The gap between objective and bound
-certifies how close each fit is to the true minimum.
+matrix and the objective.
 """
 
 from __future__ import annotations
@@ -95,9 +94,11 @@ def error_summary(pred: DataFrame, group_cols: list[str], target: str = "score")
 
 
 def _svr_kernel(p: int, thetas: np.ndarray, eps: float):
-    """Per partition and model: X~^T W X~, X~^T W y and sum|r| at the model's current fit."""
+    """Per partition and model: sum|r|, X~^T W y and the upper triangle of X~^T W X~ at the model's current fit."""
     import pyarrow as pa
 
+    upper = np.triu_indices(p + 1)
+
     def kernel(batches):
         acc = None
         for batch in batches:
@@ -112,11 +113,12 @@ def _svr_kernel(p: int, thetas: np.ndarray, eps: float):
                 r = residuals[:, k]
                 w = 1.0 / np.maximum(np.abs(r), eps)
                 xw = xt * w[:, None]
-                parts.append(np.concatenate([[np.abs(r).sum()], xw.T @ y, (xw.T @ xt).ravel()]))
+                parts.append(np.concatenate([[np.abs(r).sum()], xw.T @ y, (xw.T @ xt)[upper]]))
             part = np.concatenate(parts)
             acc = part if acc is None else acc + part
         if acc is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], pa.list_(pa.float64()))], ["_v"])
+            values = pa.ListArray.from_arrays(pa.array([0, len(acc)], pa.int32()), pa.array(acc))
+            yield pa.RecordBatch.from_arrays([values], ["_v"])
 
     return kernel
 
@@ -142,7 +144,13 @@ def fit_linear_svr(
     ship_package(train.sparkSession)
     data = train.select(
         F.col("features").cast("array<double>").alias("features"), F.col("score").cast("double").alias("score")
-    ).persist()
+    )
+    # Every iteration scans the cached rows, so spread them over at least one
+    # partition per core; the round-robin shuffle runs once, not per iteration.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
+    data = data.persist()
     try:
         stats = data.agg(F.avg(F.abs("score")).alias("a"), F.first(F.size("features")).alias("w")).first()
         p = int(width if width is not None else (stats["w"] or 0))
@@ -153,12 +161,13 @@ def fit_linear_svr(
         best = theta.copy()
         state = [{"iterations": 0, "objective": float("inf"), "change": float("inf"), "converged": False} for _ in cs]
         active = np.ones(len(cs_arr), dtype=bool)
-        seg = 1 + q + q * q
+        upper = np.triu_indices(q)
+        seg = 1 + q + len(upper[0])
         for it in range(1, max_iter + 2):
             idx = np.flatnonzero(active)
             part = data.mapInArrow(_svr_kernel(p, theta[idx], eps), "_v array<double>")
             total = part.select(array_to_vector("_v").alias("_v")).agg(Summarizer.sum(F.col("_v")).alias("_s"))
-            v = np.asarray(total.select(vector_to_array("_s")).first()[0])
+            v = total.select(vector_to_array("_s").alias("_s")).toArrow().column(0)[0].values.to_numpy()
             for j, k in enumerate(idx):
                 chunk = v[j * seg : (j + 1) * seg]
                 c = cs_arr[k]
@@ -177,7 +186,9 @@ def fit_linear_svr(
                     st["converged"] = bool(change <= tol)
                     continue
                 wy = chunk[1 : 1 + q]
-                m = chunk[1 + q :].reshape(q, q)
+                m = np.zeros((q, q))
+                m[upper] = chunk[1 + q :]
+                m = m + np.triu(m, 1).T
                 theta[k] = np.linalg.solve(np.eye(q) + c * m, c * wy)
             if not active.any():
                 break
