@@ -187,6 +187,27 @@ def glove_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return read_glove_matrix(spark, folder).select("essay_id", "split", "score", "features")
 
 
+def export_training_sets(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the design matrix's train and test rows as gzip CSV and return them as read back.
+
+    The files serve tools outside Spark; one column per feature, one folder
+    per split.  Without ``out_path`` the export goes under the checkpoint
+    folder, named by the inputs' fingerprint.
+    """
+    from gradewell.session import checkpoint_root
+    from gradewell.sources import exports
+    from gradewell.sources.stages import fingerprint
+
+    matrix = read_glove_matrix(spark, folder)
+    width = int(matrix.select(F.size("features")).first()[0])
+    names = feature_names(width - len(COUNT_NAMES))
+    if out_path is None:
+        inputs = [os.path.join(folder, f"{n}.parquet") for n in ("essay_texts", "lexicon", "correction_rules", "lemma_forms", "word_vectors")]
+        out_path = f"{checkpoint_root(spark).rstrip('/')}/exports/training_sets/{fingerprint(spark, 'training_sets', {}, inputs)}"
+    exports.write_training_sets(matrix, out_path, names)
+    return exports.read_training_sets(spark, out_path, names)
+
+
 def corrected_pending(spark: SparkSession, folder: str, pending: DataFrame | None = None) -> DataFrame:
     """Pending essays run through the same counting and correction as the training corpus."""
     t = Tables(spark, folder)

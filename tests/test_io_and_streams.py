@@ -63,3 +63,28 @@ def test_stream_in_batches_matches_batch_result(spark):
     # A restart from the checkpoint adds nothing.
     sc.run_current_essays(spark, os.path.join(src, "*"), out, ckpt, files_per_batch=1)
     assert sorted(map(tuple, sc.latest_rows(spark, out, "current", ESSAY_SCHEMA).collect())) == want
+
+
+def test_training_set_export_round_trip(spark, small_folder):
+    from gradewell.plans import features as fj
+
+    matrix = fj.glove_design_matrix(spark, small_folder)
+    back = fj.export_training_sets(spark, small_folder, os.path.join(tempfile.mkdtemp(prefix="sets-"), "out"))
+    assert back.exceptAll(matrix).count() == 0 and matrix.exceptAll(back).count() == 0
+
+
+def test_training_set_reader_reads_one_split(spark):
+    # Made-up design rows for the test, one of them with a negative zero and a long fraction.
+    df = spark.createDataFrame(
+        [(1, "train", 0.5, [1.0, -0.0]), (2, "test", -1.25, [0.1 + 0.2, 3e-300]), (3, "train", 0.0, [2.0, 1.0])],
+        "essay_id long, split string, score double, features array<double>",
+    )
+    path = os.path.join(tempfile.mkdtemp(prefix="sets-"), "out")
+    exports.write_training_sets(df, path, ["a", "b"])
+    test = exports.read_training_sets(spark, path, ["a", "b"], "test")
+    plan = test._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(split" in plan
+    assert [tuple(r) for r in test.collect()] == [(2, "test", -1.25, [0.1 + 0.2, 3e-300])]
+    assert sorted(tuple(r)[:3] for r in exports.read_training_sets(spark, path, ["a", "b"]).collect()) == [
+        (1, "train", 0.5), (2, "test", -1.25), (3, "train", 0.0)
+    ]
