@@ -16,7 +16,6 @@ WHITESPACE_CLASS = (
     r"\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 )
 WHITESPACE_RUN = f"[{WHITESPACE_CLASS}]+"
-NON_WHITESPACE_RUN = f"[^{WHITESPACE_CLASS}]+"
 
 # Anonymisation markers, in the order in which they are stripped.
 MARKERS = [
@@ -89,8 +88,15 @@ def count_literal(text: Column, literal: str) -> Column:
 
 
 def nb_words(text: Column) -> Column:
-    """Number of maximal runs of non-whitespace characters; null counts as empty."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(NON_WHITESPACE_RUN)).cast("int")
+    """Number of maximal runs of non-whitespace characters; null counts as empty.
+
+    Each whitespace run becomes one space and the ends are trimmed, so the
+    words are the spaces plus one.  This builds one string per row, where
+    ``regexp_count`` would build an array of every word.
+    """
+    shrunk = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), WHITESPACE_RUN, " "))
+    n = F.length(shrunk) - F.length(F.replace(shrunk, F.lit(" "), F.lit(""))) + F.lit(1)
+    return F.when(F.length(shrunk) == 0, F.lit(0)).otherwise(n).cast("int")
 
 
 def marker_count(text: Column, markers: list[str]) -> Column:

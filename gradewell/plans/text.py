@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gradewell.functions import text as tx
 from gradewell.operators import explore, labels, spelling, tokens
 from gradewell.plans.labels import CURRENT_ESSAYS_SQL, GRADED_SQL, PREPARE_LABELS_SQL, read_current, read_labels
+from gradewell.session import checkpoint_root
 from gradewell.sources.stages import stored_stage
 from gradewell.sources.tables import Tables
 
@@ -305,7 +306,10 @@ def read_corrected_corpus(spark: SparkSession, folder: str, max_distance: int =
     def build():
         rules = spelling.load_rules(t.correction_rules)
         raw = t.essay_texts.select("essay_id", "essay_set", "domain1_score", "essay", "received_at")
-        graded = labels.graded_essays(labels.current_essays(raw))
+        # The counts, the unknown words and the fix maps each read the graded
+        # rows; a checkpoint merges the deliveries once instead of per branch.
+        checkpoint_root(spark)
+        graded = labels.graded_essays(labels.current_essays(raw)).checkpoint()
         return build_corrected_corpus(graded, t.lexicon, rules, max_distance)
 
     inputs = [os.path.join(folder, f"{n}.parquet") for n in ("essay_texts", "lexicon", "correction_rules")]
