@@ -11,6 +11,8 @@ many rows there are.
 
 from __future__ import annotations
 
+import math
+
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,6 +82,25 @@ def _group_means(df: DataFrame, features: str, target: str | None) -> dict:
     return {int(r["_g"]): np.asarray(r["_m"].toArray()) for r in agg.collect()}
 
 
+def sum_vectors(partial: DataFrame, keys: list[str], n_partials: int, value: str = "_v", fan_in: int = 64) -> DataFrame:
+    """Sum the array column ``value`` per ``keys``, each task merging a bounded number of rows.
+
+    ``partial`` holds one row per task and key, as the Arrow kernels emit.  Up
+    to ``fan_in`` tasks one aggregation suffices; beyond that the rows are
+    first summed within about sqrt(n) buckets of tasks, so neither level
+    merges more than about sqrt(n) vectors into one task.
+    """
+    vec = partial.select(*keys, array_to_vector(value).alias("_v"))
+    if n_partials > fan_in:
+        buckets = int(math.ceil(math.sqrt(n_partials)))
+        vec = (
+            vec.withColumn("_b", F.pmod(F.spark_partition_id(), F.lit(buckets)))
+            .groupBy(*keys, "_b")
+            .agg(Summarizer.sum(F.col("_v")).alias("_v"))
+        )
+    return vec.groupBy(*keys).agg(Summarizer.sum(F.col("_v")).alias("_s")).select(*keys, vector_to_array("_s").alias("_s"))
+
+
 def moments(
     df: DataFrame,
     features: str = "features",
@@ -103,9 +124,7 @@ def moments(
         return {}
     kernel = _moment_kernel(features, target, width, shifts)
     partial = data.mapInArrow(kernel, "_g long, _v array<double>")
-    summed = partial.select("_g", array_to_vector("_v").alias("_v")).groupBy("_g").agg(
-        Summarizer.sum(F.col("_v")).alias("_s")
-    ).select("_g", vector_to_array("_s").alias("_s"))
+    summed = sum_vectors(partial, ["_g"], data.rdd.getNumPartitions())
     w = width + (1 if target else 0)
     out = {}
     for row in summed.collect():

@@ -12,13 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gradewell.operators.moments import Moments
+from gradewell.operators.moments import Moments, sum_vectors
 from gradewell.session import ship_package
 
 
@@ -151,6 +149,7 @@ def fit_linear_svr(
     if data.rdd.getNumPartitions() < cores:
         data = data.repartition(cores)
     data = data.persist()
+    n_parts = data.rdd.getNumPartitions()
     try:
         stats = data.agg(F.avg(F.abs("score")).alias("a"), F.first(F.size("features")).alias("w")).first()
         p = int(width if width is not None else (stats["w"] or 0))
@@ -166,8 +165,7 @@ def fit_linear_svr(
         for it in range(1, max_iter + 2):
             idx = np.flatnonzero(active)
             part = data.mapInArrow(_svr_kernel(p, theta[idx], eps), "_v array<double>")
-            total = part.select(array_to_vector("_v").alias("_v")).agg(Summarizer.sum(F.col("_v")).alias("_s"))
-            v = total.select(vector_to_array("_s").alias("_s")).toArrow().column(0)[0].values.to_numpy()
+            v = sum_vectors(part, [], n_parts).toArrow().column(0)[0].values.to_numpy()
             for j, k in enumerate(idx):
                 chunk = v[j * seg : (j + 1) * seg]
                 c = cs_arr[k]

@@ -105,3 +105,19 @@ def test_svr_objective_near_minimum(spark, data):
         assert abs(j - m.info["objective"]) / j < 1e-9
         assert j <= _irls(x, y, c) * 1.001
         assert m.info["iterations"] >= 1
+
+
+def test_two_level_vector_sum_matches_numpy(spark):
+    from gradewell.operators.moments import sum_vectors
+
+    # Made-up partial vectors for the test: two keys spread over ten partitions.
+    rng = np.random.default_rng(4)
+    rows = [(int(k), [float(x) for x in rng.normal(size=5)]) for k in rng.integers(0, 2, size=40)]
+    partial = spark.createDataFrame(rows, "_g long, _v array<double>").repartition(10)
+    for fan_in in (2, 64):
+        got = {r["_g"]: np.asarray(r["_s"]) for r in sum_vectors(partial, ["_g"], 10, fan_in=fan_in).collect()}
+        for k in (0, 1):
+            want = np.sum([v for g, v in rows if g == k], axis=0)
+            assert np.allclose(got[k], want, rtol=0, atol=1e-12)
+    total = sum_vectors(partial, [], 10, fan_in=2).collect()[0]["_s"]
+    assert np.allclose(total, np.sum([v for _g, v in rows], axis=0), rtol=0, atol=1e-12)
