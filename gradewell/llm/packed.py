@@ -6,8 +6,13 @@ next ones), so the zero bytes of small numbers compress to almost nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+_BLOCKS = 64
 
 
 def pack(values: np.ndarray, width: int | None = None) -> bytes:
@@ -36,3 +41,23 @@ def runs(values: np.ndarray) -> np.ndarray:
     if not len(values):
         return np.zeros(1, dtype=np.int64)
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
+
+
+def sum_of_tasks(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """Sum of an array of ``size`` counts that ``count`` makes from each partition of ``df``.
+
+    Blocks of the array are added up by separate tasks; only the sum, whose size
+    does not depend on the data, reaches the driver.
+    """
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blobs = [pack(p) for p in np.array_split(count(batches).astype(np.int64), _BLOCKS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(_BLOCKS), pa.int32()), pa.array(blobs, pa.binary())], names=["block", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = unpack_all(table["counts"], np.int64).reshape(table.num_rows, -1).sum(0)
+        return pa.table({"block": table["block"][:1], "counts": pa.array([pack(total)], pa.binary())})
+
+    kinds = "block int, counts binary"
+    rows = df.mapInArrow(parts, kinds).groupBy("block").applyInArrow(add, kinds).orderBy("block").toArrow()
+    return unpack_all(rows["counts"], np.int64) if rows.num_rows else np.zeros(size, np.int64)

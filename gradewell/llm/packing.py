@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.llm.bpe import default_tokenizer, encoder_for, flat_index, load_vocabulary
-from gradewell.llm.packed import pack, runs, unpack_all
+from gradewell.llm.packed import runs, sum_of_tasks
 from gradewell.llm.wordhash import Slice, word_slices
 from gradewell.session import ship_package
 
@@ -34,7 +34,6 @@ TERM_BITS = 18
 #: Terms of a seed that the index is asked for, the most telling first.
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
-_BLOCKS = 64
 
 
 def _terms(s: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,24 +56,15 @@ def term_statistics(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray
     The result has 2**TERM_BITS entries whatever the corpus holds.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         held = np.zeros((1 << TERM_BITS) + 2, dtype=np.int64)  # the last two: documents and words
         for batch in batches:
             for s in word_slices(batch[text_col]):
                 held[:-2] += np.bincount(_terms(s)[1], minlength=1 << TERM_BITS)
                 held[-2:] += s.rows, len(s.starts)
-        parts = [pack(p) for p in np.array_split(held, _BLOCKS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(_BLOCKS), pa.int32()), pa.array(parts, pa.binary())], names=["block", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = unpack_all(table["counts"], np.int64).reshape(table.num_rows, -1).sum(0)
-        return pa.table({"block": table["block"][:1], "counts": pa.array([pack(total)], pa.binary())})
-
-    kinds = "block int, counts binary"
-    rows = docs.select(text_col).mapInArrow(count, kinds).groupBy("block").applyInArrow(add, kinds).orderBy("block").toArrow()
-    if not rows.num_rows:
-        return np.zeros(1 << TERM_BITS, np.int64), 0, 1.0
-    total = unpack_all(rows["counts"], np.int64)
+        return held
+
+    total = sum_of_tasks(docs.select(text_col), count, (1 << TERM_BITS) + 2)
     return total[:-2], int(total[-2]), float(max(1.0, total[-1] / max(1, total[-2])))
 
 

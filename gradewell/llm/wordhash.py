@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 18
+#: Rows of a slice at most, so that a row's number fits in few bits.
+SLICE_ROW_BITS = 12
 _BYTE_STEP = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD1342543DE82EF95
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -56,11 +58,12 @@ class Slice:
 
     ``first`` is the first row's index in the batch; ``row_words[i]`` and
     ``row_words[i + 1]`` bound row i's words; word j spans bytes
-    ``starts[j]:ends[j]`` of ``data``.
+    ``starts[j]:ends[j]`` of ``data``, and row i ends at byte ``row_bytes[i]``.
     """
 
     first: int
     data: np.ndarray
+    row_bytes: np.ndarray
     row_words: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -101,11 +104,11 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def row_slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``limit`` bytes each, or of one longer row."""
+    """Row ranges of at most ``limit`` bytes each, or of one longer row; all below 2**SLICE_ROW_BITS rows."""
     at, n = 0, len(offsets) - 1
     while at < n:
         to = int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1
-        to = min(max(to, at + 1), n)
+        to = min(max(to, at + 1), n, at + (1 << SLICE_ROW_BITS) - 1)
         yield at, to
         at = to
 
@@ -126,4 +129,4 @@ def word_slices(column: pa.Array) -> Iterator[Slice]:
         after = space.copy()
         after[bounds] = True
         ends = np.flatnonzero(~space[:-1] & after[1:]) + 1
-        yield Slice(at, part, np.searchsorted(starts, bounds), starts, ends)
+        yield Slice(at, part, bounds[1:], np.searchsorted(starts, bounds), starts, ends)
