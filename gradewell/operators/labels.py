@@ -7,6 +7,8 @@ computed from small count tables plus windows over balanced buckets.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,6 +139,7 @@ def train_flags(
 ) -> DataFrame:
     """Adds ``is_train``: the round-half-even(fraction * N) rows with the smallest (hash, id).
 
+    The sample's size is exactly ``fraction`` of the rows, rounded half to even.
     The hash is uniform, so its top bits cut the rows into balanced buckets;
     a count per bucket (a table of at most 2**bucket_bits rows) gives each
     bucket's offset, and a window orders rows only inside a bucket.
@@ -152,7 +155,7 @@ def train_flags(
     offsets = counts.select(
         "_hb",
         F.coalesce(F.sum("_cnt").over(w_all.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.bround(F.lit(fraction) * F.sum("_cnt").over(Window.partitionBy()), 0).alias("_r"),
+        F.bround(F.lit(Decimal(str(fraction))) * F.sum("_cnt").over(Window.partitionBy()).cast("decimal(18,0)"), 0).alias("_r"),
     )
     numbered = hashed.join(F.broadcast(offsets), "_hb").withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_hb").orderBy("_h", "essay_id"))

@@ -2,9 +2,9 @@
 
 Ridge is solved exactly from the grouped moment matrices (one scan for every
 group).  The linear support-vector regressor (absolute loss, penalised
-intercept) is fitted by iteratively reweighted least squares: each iteration
-is one scan that, for every penalty value at once, sums a weighted moment
-matrix and the objective.
+intercept) is fitted by Newton steps on a smoothed loss: each step is one scan
+that, for every penalty value at once, sums the curvature, the objective and a
+lower bound of its minimum.
 """
 
 from __future__ import annotations
@@ -91,8 +91,23 @@ def error_summary(pred: DataFrame, group_cols: list[str], target: str = "score")
     )
 
 
-def _svr_kernel(p: int, thetas: np.ndarray, eps: float):
-    """Per partition and model: sum|r|, X~^T W y and the upper triangle of X~^T W X~ at the model's current fit."""
+#: Shares of the Newton step tried at each scan; 0 measures the point itself.
+_TRIED_STEPS = np.array([0.0, 1.0, 0.6, 0.3, 0.1, 0.03, 0.005])
+
+
+def _slopes(r: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slope a of the smoothed absolute loss, 1 - a^2, and the slope's own slope."""
+    root = np.sqrt(width * width + r * r)
+    a, inside = r / (width + root), 2 * width / (width + root)
+    return a, inside, inside**2 / (2 * width * (1 + a * a))
+
+
+def _svr_kernel(p: int, tried: np.ndarray, widths: np.ndarray, before: list[tuple[np.ndarray, np.ndarray, float]]):
+    """Per partition, model and tried point: the smoothed loss, sum|r|, X~^T a and the upper triangle of the curvature.
+
+    ``before`` has each model's last point, step and width.  The slopes there,
+    carried along the step, follow behind the points: their product with y, and how many leave [-1, 1].
+    """
     import pyarrow as pa
 
     upper = np.triu_indices(p + 1)
@@ -105,13 +120,15 @@ def _svr_kernel(p: int, thetas: np.ndarray, eps: float):
             x = batch.column("features").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, p)
             y = batch.column("score").to_numpy(zero_copy_only=False).astype(np.float64)
             xt = np.column_stack([np.ones(len(y)), x])
-            residuals = y[:, None] - xt @ thetas.T
             parts = []
-            for k in range(thetas.shape[0]):
-                r = residuals[:, k]
-                w = 1.0 / np.maximum(np.abs(r), eps)
-                xw = xt * w[:, None]
-                parts.append(np.concatenate([[np.abs(r).sum()], xw.T @ y, (xw.T @ xt)[upper]]))
+            for points, width, (theta, step, last_width) in zip(tried, widths, before):
+                for r in (y[:, None] - xt @ points.T).T:
+                    a, inside, curve = _slopes(r, width)
+                    loss = a @ r + width * np.log(inside).sum()
+                    parts.append(np.concatenate([[loss, np.abs(r).sum()], a @ xt, ((xt * curve[:, None]).T @ xt)[upper]]))
+                a, _, curve = _slopes(y - xt @ theta, last_width)
+                a = a - curve * (xt @ step)
+                parts.append(np.array([a @ y, (np.abs(a) > 1).sum()]))
             part = np.concatenate(parts)
             acc = part if acc is None else acc + part
         if acc is not None:
@@ -121,78 +138,75 @@ def _svr_kernel(p: int, thetas: np.ndarray, eps: float):
     return kernel
 
 
-def fit_linear_svr(
-    train: DataFrame,
-    cs: list[float],
-    max_iter: int = 150,
-    tol: float = 1e-7,
-    eps_rel: float = 1e-7,
-    width: int | None = None,
-) -> dict[float, LinearModel]:
+def fit_linear_svr(train: DataFrame, cs: list[float], tol: float = 1e-6, width: int | None = None) -> dict[float, LinearModel]:
     """Minimise J = 0.5 (|w|^2 + b^2) + C sum|y - b - x.w| for every C in ``cs`` in shared scans.
 
-    Iteratively reweighted least squares: majorising |r| by
-    r^2 / (2 max(|r_k|, eps)) + const makes each step the weighted ridge
-    solve (I + C X~^T W X~) theta = C X~^T W y with X~ = [1, X], and J falls
-    at every step.  One scan per iteration serves every C still running; a
-    fit stops once J falls by less than ``tol`` (relative) in an iteration.
-    ``info`` holds the iterations, the objective J at the returned fit, the
-    last relative change and whether that stopping rule was met.
+    The loss is smoothed by a logarithmic barrier whose width shrinks as Newton
+    steps settle.  Each step also yields a feasible point of the dual problem,
+    hence a lower bound of the minimum.  A fit ends when J is within ``tol`` of
+    that bound (relative), which certifies it, or, unconverged, when the width
+    falls below what doubles can tell apart.  ``info`` holds the number of
+    scans, J, the relative gap and whether it met ``tol``.
     """
     ship_package(train.sparkSession)
     data = train.select(
         F.col("features").cast("array<double>").alias("features"), F.col("score").cast("double").alias("score")
     )
-    # Every iteration scans the cached rows, so spread them over at least one
-    # partition per core; the round-robin shuffle runs once, not per iteration.
+    # Every step scans the cached rows, so spread them over at least one
+    # partition per core; the round-robin shuffle runs once, not per step.
     cores = train.sparkSession.sparkContext.defaultParallelism
     if data.rdd.getNumPartitions() < cores:
         data = data.repartition(cores)
     data = data.persist()
     n_parts = data.rdd.getNumPartitions()
     try:
-        stats = data.agg(F.avg(F.abs("score")).alias("a"), F.first(F.size("features")).alias("w")).first()
+        stats = data.agg(F.avg(F.abs("score")).alias("a"), F.first(F.size("features")).alias("w"), F.count("*").alias("n")).first()
         p = int(width if width is not None else (stats["w"] or 0))
         q = p + 1
-        eps = eps_rel * max(float(stats["a"] or 0.0), 1e-12)
-        cs_arr = np.asarray(cs, dtype=np.float64)
-        theta = np.zeros((len(cs_arr), q))
-        best = theta.copy()
-        state = [{"iterations": 0, "objective": float("inf"), "change": float("inf"), "converged": False} for _ in cs]
-        active = np.ones(len(cs_arr), dtype=bool)
+        scale = max(float(stats["a"] or 0.0), 1e-12)
         upper = np.triu_indices(q)
-        seg = 1 + q + len(upper[0])
-        for it in range(1, max_iter + 2):
-            idx = np.flatnonzero(active)
-            part = data.mapInArrow(_svr_kernel(p, theta[idx], eps), "_v array<double>")
-            v = sum_vectors(part, [], n_parts).toArrow().column(0)[0].values.to_numpy()
-            for j, k in enumerate(idx):
-                chunk = v[j * seg : (j + 1) * seg]
-                c = cs_arr[k]
-                st = state[k]
-                objective = 0.5 * theta[k] @ theta[k] + c * chunk[0]
-                if objective <= st["objective"]:
-                    change = (st["objective"] - objective) / max(abs(objective), 1e-300) if np.isfinite(st["objective"]) else float("inf")
-                    st["objective"] = float(objective)
-                    best[k] = theta[k]
-                else:
-                    change = 0.0
-                st["change"] = float(change)
-                st["iterations"] = it - 1
-                if change <= tol or it > max_iter:
-                    active[k] = False
-                    st["converged"] = bool(change <= tol)
+        points, seg = len(_TRIED_STEPS), 2 + q + len(upper[0])
+        theta, step = np.zeros((len(cs), q)), np.zeros((len(cs), q))
+        best, widths = theta.copy(), np.full(len(cs), scale)
+        before = [(theta[k].copy(), step[k].copy(), scale) for k in range(len(cs))]
+        state = [{"iterations": 0, "objective": float("inf"), "gap": float("inf"), "converged": False} for _ in cs]
+        bound = np.zeros(len(cs))
+        active = list(range(len(cs))) if stats["n"] else []
+        while active:
+            tried = np.stack([theta[k] + _TRIED_STEPS[:, None] * step[k] for k in active])
+            part = data.mapInArrow(_svr_kernel(p, tried, widths[active], [before[k] for k in active]), "_v array<double>")
+            sums = sum_vectors(part, [], n_parts).toArrow().column(0)[0].values.to_numpy().reshape(len(active), -1)
+            still = []
+            for k, found, at_points in zip(active, sums, tried):
+                c, st = float(cs[k]), state[k]
+                dual, outside = found[-2:]
+                found = found[:-2].reshape(points, seg)
+                squares = 0.5 * (at_points**2).sum(1)
+                objectives = squares + c * found[:, 1]
+                least = int(objectives.argmin())
+                if objectives[least] < st["objective"]:
+                    st["objective"], best[k] = float(objectives[least]), at_points[least]
+                if st["iterations"] and not outside:
+                    last, moved, _ = before[k]
+                    bound[k] = max(bound[k], c * dual - 0.5 * ((last + moved) ** 2).sum())
+                st["iterations"] += 1
+                st["gap"] = float((st["objective"] - bound[k]) / max(st["objective"], 1e-300))
+                st["converged"] = st["gap"] <= tol
+                if st["converged"] or widths[k] < 1e-13 * scale:
                     continue
-                wy = chunk[1 : 1 + q]
-                m = np.zeros((q, q))
-                m[upper] = chunk[1 + q :]
-                m = m + np.triu(m, 1).T
-                theta[k] = np.linalg.solve(np.eye(q) + c * m, c * wy)
-            if not active.any():
-                break
-        return {
-            c: LinearModel(weights=best[k][1:].copy(), intercept=float(best[k][0]), info=dict(state[k]))
-            for k, c in enumerate(cs)
-        }
+                at = int((squares + c * found[:, 0]).argmin())
+                stuck = at == 0 and widths[k] == before[k][2] and st["iterations"] > 1
+                theta[k] = at_points[at]
+                curve = np.zeros((q, q))
+                curve[upper] = found[at, 2 + q :]
+                curve += np.triu(curve, 1).T
+                slope = theta[k] - c * found[at, 2 : 2 + q]
+                step[k] = -np.linalg.solve(np.eye(q) + c * curve, slope)
+                before[k] = theta[k].copy(), step[k].copy(), float(widths[k])
+                if -slope @ step[k] <= 3 * c * widths[k] or stuck:  # settled at this width
+                    widths[k] /= 8
+                still.append(k)
+            active = still
+        return {c: LinearModel(weights=best[k][1:].copy(), intercept=float(best[k][0]), info=dict(state[k])) for k, c in enumerate(cs)}
     finally:
         data.unpersist()

@@ -7,6 +7,8 @@ grid with the log first and appends only new results.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,16 @@ from gradewell.sources.tables import Tables
 SVR_CS = [1e-05, 0.0001, 0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0]
 
 
+_log = logging.getLogger(__name__)
+
+
+def report_fits(info: dict) -> None:
+    """Log how each support-vector fit ended; one that did not converge is a warning."""
+    for name, fit in info.items():
+        level = logging.INFO if fit["converged"] else logging.WARNING
+        _log.log(level, "%s: %d iterations, objective %.6g, relative gap %.2g", name, fit["iterations"], fit["objective"], fit["gap"])
+
+
 def c_label(c: float) -> str:
     """C as written in model names: 1e-05, 0.0001, .., 0.1, 1, 10, .., 10000."""
     return str(int(c)) if c >= 1 else repr(c)
@@ -90,11 +102,12 @@ def centered_variance_inflation(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.vif_table(spark, _names(spark, folder, matrix), diagnostics.centered_vif(m))
 
 
-def fit_ridge_models(matrix: DataFrame, alpha: float = 1.0) -> dict:
-    """Pooled ridge (key 'pooled') and one ridge per prompt (key = prompt) on the train rows."""
+def fit_ridge_models(matrix: DataFrame, alpha: float = 1.0, pool: bool = True, prompts: list[int] | None = None) -> dict:
+    """Pooled ridge (key 'pooled', with ``pool``) and one ridge per prompt (key = prompt) on the train rows."""
+    prompts = list(PROMPTS) if prompts is None else prompts
     train = matrix.filter(F.col("split") == "train")
-    pooled = design_moments(train, None, "score")
-    per_prompt = design_moments(train.filter(F.col("essay_set").isin(PROMPTS)), "essay_set", "score")
+    pooled = design_moments(train, None, "score") if pool else {}
+    per_prompt = design_moments(train.filter(F.col("essay_set").isin(prompts)), "essay_set", "score") if prompts else {}
     models = {}
     if 0 in pooled:
         models["pooled"] = regression.ridge_from_moments(pooled[0], alpha)
@@ -141,15 +154,17 @@ def predict_ridge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ridge_predictions(spark: SparkSession, matrix: DataFrame, models: dict, vec: str = "glove") -> DataFrame:
-    """(model, split, score, prediction) for the pooled and per-prompt ridge models."""
+    """(model, split, score, prediction) for the ridge models given, pooled or by prompt."""
+    table = _prompt_model_table(spark, models)
+    per = regression.predict_with_table(matrix, table, F.col("essay_set")).filter(F.col("prediction").isNotNull())
+    per = per.select(F.concat(F.lit(f"LR_{vec}_"), F.col("essay_set").cast("string")).alias("model"), "split", "score", "prediction")
+    if "pooled" not in models:
+        return per
     pooled = models["pooled"]
     pooled_pred = matrix.select(
         F.lit(f"LR_{vec}").alias("model"), "split", "score",
         regression.dot_column(F.col("features"), pooled.weights, pooled.intercept).alias("prediction"),
     )
-    table = _prompt_model_table(spark, models)
-    per = regression.predict_with_table(matrix, table, F.col("essay_set")).filter(F.col("prediction").isNotNull())
-    per = per.select(F.concat(F.lit(f"LR_{vec}_"), F.col("essay_set").cast("string")).alias("model"), "split", "score", "prediction")
     return pooled_pred.unionByName(per)
 
 
@@ -161,20 +176,18 @@ def regression_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ridge_results(spark: SparkSession, folder: str, skip: set[str], vec: str = "glove", matrix: DataFrame | None = None) -> DataFrame:
-    matrix = matrix if matrix is not None else read_glove_matrix(spark, folder)
-    wanted = [f"LR_{vec}"] + [f"LR_{vec}_{s}" for s in PROMPTS]
-    if all(w in skip for w in wanted):
+    pool, prompts = f"LR_{vec}" not in skip, [s for s in PROMPTS if f"LR_{vec}_{s}" not in skip]
+    if not pool and not prompts:
         return modellog.empty_results(spark)
-    preds = ridge_predictions(spark, matrix, fit_ridge_models(matrix), vec)
+    matrix = matrix if matrix is not None else read_glove_matrix(spark, folder)
+    preds = ridge_predictions(spark, matrix, fit_ridge_models(matrix, pool=pool, prompts=prompts), vec)
     errs = regression.error_summary(preds, ["model", "split"])
     return modellog.errors_to_results(errs)
 
 
 def ridge_experiments(spark: SparkSession, folder: str) -> DataFrame:
-    """The experiment log after fitting the ridge models missing from it."""
-    log = modellog.read_log(Tables(spark, folder).model_runs)
-    logged = modellog.logged_names(log)
-    return modellog.merge(log, _ridge_results(spark, folder, logged))
+    """The stored experiment log after fitting the ridge models missing from it; a rerun fits none."""
+    return run_experiments(spark, folder, experiment_log_path(spark, folder, "ridge"), ("ridge",))
 
 
 def _svr_results(spark: SparkSession, folder: str, skip: set[str], vec: str = "glove", matrix: DataFrame | None = None) -> tuple[DataFrame, dict]:
@@ -184,42 +197,31 @@ def _svr_results(spark: SparkSession, folder: str, skip: set[str], vec: str = "g
     matrix = matrix if matrix is not None else read_glove_matrix(spark, folder)
     train = matrix.filter(F.col("split") == "train")
     fits = regression.fit_linear_svr(train, todo)
-    parts = []
-    for c, m in fits.items():
-        parts.append(
-            matrix.select(
-                F.lit(f"SVM_{vec}_{c_label(c)}").alias("model"), "split", "score",
-                regression.dot_column(F.col("features"), m.weights, m.intercept).alias("prediction"),
-            )
-        )
-    preds = parts[0]
-    for p in parts[1:]:
-        preds = preds.unionByName(p)
+    table = regression.model_table(spark, {f"SVM_{vec}_{c_label(c)}": m for c, m in fits.items()})
+    # All models meet each row in one scan of the matrix; there is one per penalty.
+    rows = matrix.select("features", "split", "score", F.explode(F.array(*(F.lit(f"SVM_{vec}_{c_label(c)}") for c in fits))).alias("model"))
+    preds = regression.predict_with_table(rows, table, F.col("model"))
     errs = regression.error_summary(preds, ["model", "split"])
     info = {f"SVM_{vec}_{c_label(c)}": m.info for c, m in fits.items()}
     return modellog.errors_to_results(errs), info
 
 
 def svr_experiments(spark: SparkSession, folder: str) -> DataFrame:
-    """The experiment log after the support-vector sweep over ten penalty values."""
-    log = modellog.read_log(Tables(spark, folder).model_runs)
-    results, _info = _svr_results(spark, folder, modellog.logged_names(log))
-    return modellog.merge(log, results)
+    """The stored experiment log after the support-vector sweep over ten penalty values; a rerun fits none."""
+    return run_experiments(spark, folder, experiment_log_path(spark, folder, "svr"), ("svr",))
 
 
 def fit_linear_svr(spark: SparkSession, folder: str, c: float = 1.0) -> DataFrame:
-    """One linear SVR fit: its penalty, objective, train and test MSE, iterations and convergence."""
+    """One linear SVR fit: its penalty, objective, train and test MSE.  Its convergence is logged."""
     matrix = read_glove_matrix(spark, folder)
     train = matrix.filter(F.col("split") == "train")
     model = regression.fit_linear_svr(train, [c])[c]
     pred = matrix.select("split", "score", regression.dot_column(F.col("features"), model.weights, model.intercept).alias("prediction"))
     errs = {r["split"]: r["mse"] for r in regression.error_summary(pred, ["split"]).collect()}
     info = model.info
-    schema = "c double, objective double, train_error double, test_error double, iterations int, converged boolean"
-    return spark.createDataFrame(
-        [(float(c), info["objective"], errs.get("train"), errs.get("test"), int(info["iterations"]), bool(info["converged"]))],
-        schema,
-    )
+    report_fits({f"SVM_{c_label(c)}": info})
+    row = (float(c), info["objective"], errs.get("train"), errs.get("test"))
+    return spark.createDataFrame([row], "c double, objective double, train_error double, test_error double")
 
 
 def prompt_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,7 +292,8 @@ def run_experiments(spark: SparkSession, folder: str, log_root: str, stages: tup
         if stage == "ridge":
             results = _ridge_results(spark, folder, logged)
         elif stage == "svr":
-            results, _info = _svr_results(spark, folder, logged)
+            results, info = _svr_results(spark, folder, logged)
+            report_fits(info)
         else:
             raise ValueError(f"unknown stage {stage!r}")
         if results.limit(1).count() > 0:

@@ -380,7 +380,8 @@ def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
     from gradewell.operators.approx import distinct_terms
 
     current = read_current(spark, folder, TEXT_COLUMNS)
-    terms = current.select("essay_set", F.explode(tx.letter_terms(F.col("essay"))).alias("term"))
+    # A prompt whose essays hold no terms keeps a row, with 0.
+    terms = current.select("essay_set", F.explode_outer(tx.letter_terms(F.col("essay"))).alias("term"))
     return distinct_terms(terms)
 
 
@@ -396,8 +397,9 @@ def approx_top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame
 
 
 APPROX_DISTINCT_TERMS_SQL = f"""
-SELECT essay_set, CAST(count(DISTINCT term) AS DOUBLE) AS n_terms FROM (
-  SELECT essay_set, lower(unnest(regexp_extract_all(coalesce(essay, ''), '\\pL+'))) AS term
-  FROM ({CURRENT_ESSAYS_SQL}) c) t
+WITH c AS ({CURRENT_ESSAYS_SQL}),
+t AS (SELECT essay_set, lower(unnest(regexp_extract_all(coalesce(essay, ''), '\\pL+'))) AS term FROM c)
+SELECT essay_set, CAST(count(DISTINCT term) AS DOUBLE) AS n_terms
+FROM (SELECT DISTINCT essay_set FROM c) s LEFT JOIN t USING (essay_set)
 GROUP BY 1
 """

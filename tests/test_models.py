@@ -104,7 +104,7 @@ def test_svr_objective_near_minimum(spark, data):
         j = 0.5 * th @ th + c * np.abs(y - xt @ th).sum()
         assert abs(j - m.info["objective"]) / j < 1e-9
         assert j <= _irls(x, y, c) * 1.001
-        assert m.info["iterations"] >= 1
+        assert m.info["converged"] and m.info["gap"] <= 1e-6
 
 
 def test_two_level_vector_sum_matches_numpy(spark):
@@ -121,3 +121,17 @@ def test_two_level_vector_sum_matches_numpy(spark):
             assert np.allclose(got[k], want, rtol=0, atol=1e-12)
     total = sum_vectors(partial, [], 10, fan_in=2).collect()[0]["_s"]
     assert np.allclose(total, np.sum([v for _g, v in rows], axis=0), rtol=0, atol=1e-12)
+
+
+def test_experiments_fit_only_missing_models(spark, small_folder, monkeypatch):
+    """The log keeps its rows, gets one row per missing model, and a second run fits nothing."""
+    from gradewell.plans import models
+
+    logged = {r.model for r in spark.read.parquet(f"{small_folder}/model_runs.parquet").collect()}
+    for job, names in ((models.svr_experiments, {f"SVM_glove_{models.c_label(c)}" for c in models.SVR_CS}), (models.ridge_experiments, {"LR_glove", *(f"LR_glove_{s}" for s in range(1, 9))})):
+        first = sorted(job(spark, small_folder).collect())
+        assert {r.model for r in first} == logged | names
+        with monkeypatch.context() as m:
+            m.setattr(models, "fit_ridge_models", None)
+            m.setattr(models.regression, "fit_linear_svr", None)
+            assert sorted(job(spark, small_folder).collect()) == first
