@@ -88,3 +88,12 @@ def test_training_set_reader_reads_one_split(spark):
     assert sorted(tuple(r)[:3] for r in exports.read_training_sets(spark, path, ["a", "b"]).collect()) == [
         (1, "train", 0.5), (2, "test", -1.25), (3, "train", 0.0)
     ]
+
+
+def test_essay_files_keep_empty_texts(spark, tmp_path):
+    """Made-up essays as files; one has no content."""
+    from gradewell.sources.exports import read_essay_files
+
+    for name, text in (("essay_1_set_2", "one\r\ntwo"), ("essay_3_set_4", "")):
+        (tmp_path / f"{name}.txt").write_bytes(text.encode())
+    assert sorted(tuple(r) for r in read_essay_files(spark, str(tmp_path)).collect()) == [(1, 2, "one\r\ntwo"), (3, 4, "")]
