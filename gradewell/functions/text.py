@@ -76,15 +76,16 @@ def java_literal(text: str) -> str:
     return "".join(out)
 
 
-def count_literal(text: Column, literal: str) -> Column:
+def count_literal(text: Column, literal: str | Column) -> Column:
     """Non-overlapping, case-sensitive occurrences of ``literal`` in ``text``.
 
     ``replace`` removes exactly the occurrences a left-to-right scan finds, so
     the removed length divided by the literal's length is the count; this is
     a plain string operation, much cheaper than a regular expression.
     """
-    removed = F.length(text) - F.length(F.replace(text, F.lit(literal), F.lit("")))
-    return (removed / F.lit(len(literal))).cast("int")
+    literal = F.lit(literal)
+    removed = F.length(text) - F.length(F.replace(text, literal, F.lit("")))
+    return (removed / F.length(literal)).cast("int")
 
 
 def nb_words(text: Column) -> Column:

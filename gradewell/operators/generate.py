@@ -3,8 +3,8 @@
 The model is a count table (context of k characters, next character, n),
 built with ``explode`` and a grouped count.  Generation draws each next
 character with weight n ** (1 / temperature); essays are generated in
-parallel, each from its own seeded random stream, so the output does not
-depend on partitioning.
+parallel, each from its own seeded random stream over the sorted model, so the
+output depends neither on partitioning nor on the order of the model's rows.
 """
 
 from __future__ import annotations
@@ -21,14 +21,16 @@ MAX_MODEL_ROWS = 5_000_000
 
 def char_model(texts: DataFrame, context: int = 3, text_col: str = "essay") -> DataFrame:
     """(context, next_char, n) over every position i >= context of every text (code points)."""
-    pos = texts.select(
-        F.col(text_col).alias("_t"),
-        F.explode(F.sequence(F.lit(context + 1), F.greatest(F.length(text_col), F.lit(context)))).alias("_i"),
-    ).filter(F.col("_i") > context)
-    grams = pos.select(
-        F.expr(f"substring(_t, _i - {context}, {context})").alias("context"),
-        F.expr("substring(_t, _i, 1)").alias("next_char"),
-    )
+    chars = texts.select(F.split(text_col, "").alias("_c"))
+    last = F.size("_c") - context
+
+    def pair(i):
+        before = F.array_join(F.slice("_c", i, context), "")
+        return F.struct(before.alias("context"), F.get("_c", i + (context - 1)).alias("next_char"))
+
+    # The pairs are cut inside the row; only they are spread over rows, never the text.
+    pairs = F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), pair))
+    grams = chars.select(F.explode(pairs).alias("_g")).select("_g.context", "_g.next_char")
     return grams.groupBy("context", "next_char").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -82,7 +84,7 @@ def generate_essays(
     rows = model.count()
     if rows > max_model_rows:
         raise ValueError(f"character model has {rows} rows, above the limit of {max_model_rows}")
-    local = model.toPandas()
+    local = model.toPandas().sort_values(["context", "next_char"], ignore_index=True)
     kernel = _generator(local, temperature, passages, passage_chars, seed)
     ids = spark.range(0, n_essays, numPartitions=max(1, min(n_essays, spark.sparkContext.defaultParallelism)))
     return ids.mapInPandas(kernel, "essay_index long, essay string")

@@ -26,6 +26,11 @@ def current_essays(essays: DataFrame, key: str = "essay_id", version: str = "rec
     return latest.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in essays.columns])
 
 
+def upsert_essays(current: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Current rows after further deliveries: new essays added, newer rows replacing older ones whole."""
+    return current_essays(current.unionByName(deliveries.select(current.columns)))
+
+
 def drop_unscored(current: DataFrame, score: str = "domain1_score") -> DataFrame:
     """Current essays that carry a grade."""
     return current.filter(F.col(score).isNotNull())
@@ -59,6 +64,24 @@ def normalize_scores(graded: DataFrame) -> DataFrame:
     return joined.select("essay_id", "essay_set", "domain1_score", score.alias("score"))
 
 
+def grade_scales(graded: DataFrame) -> DataFrame:
+    """Per prompt: mean, sample deviation (0 if undefined), least and greatest grade."""
+    grade = F.col("domain1_score")
+    return graded.groupBy("essay_set").agg(
+        F.avg(grade).alias("mean_grade"),
+        F.coalesce(F.stddev_samp(grade), F.lit(0.0)).alias("sd_grade"),
+        F.min(grade).alias("min_grade"),
+        F.max(grade).alias("max_grade"),
+    )
+
+
+def to_grade(z):
+    """A z-score as a whole grade on its prompt's scale (columns of ``grade_scales``), halves rounded up."""
+    grade = F.floor(F.col("mean_grade") + F.col("sd_grade") * z + 0.5)
+    clamped = F.least(F.greatest(grade, F.col("min_grade")), F.col("max_grade")).cast("int")
+    return F.when(z.isNotNull() & F.col("mean_grade").isNotNull(), clamped)
+
+
 def _bucket_bounds(df: DataFrame, column: str, n_buckets: int):
     """Approximate quantiles of ``column`` as a scalar-subquery Column.
 

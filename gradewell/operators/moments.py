@@ -37,6 +37,13 @@ class Moments:
         return self.c + self.n * np.outer(self.mean, self.mean)
 
 
+def combine(parts: list[Moments]) -> Moments:
+    """Moments of the union of disjoint groups of rows."""
+    n = sum(m.n for m in parts)
+    mean = sum(m.n * m.mean for m in parts) / n
+    return Moments(n, mean, sum(m.c + m.n * np.outer(m.mean - mean, m.mean - mean) for m in parts))
+
+
 def _flatten_features(batch, features: str, p: int) -> np.ndarray:
     col = batch.column(features)
     values = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)

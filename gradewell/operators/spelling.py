@@ -15,41 +15,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions import text as tx
-from gradewell.operators.joins import lookup_join
+from gradewell.operators.joins import lookup_join, salted_join
 
-MAX_RULES = 10_000
+def load_rules(rules: DataFrame) -> Column:
+    """All correction rules in ascending rule name, as one array that a query attaches to its rows.
 
-
-def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[tuple[str, str, str]]:
-    """Correction rules in ascending rule name.
-
-    Rules are configuration, not data: the table is size-checked and read
-    once to build column expressions.
+    It is a scalar subquery: make it a column before ``rule_hits`` or
+    ``apply_rules`` fold over it.
     """
-    n = rules.count()
-    if n > max_rules:
-        raise ValueError(f"{n} correction rules exceed the limit of {max_rules}")
-    rows = rules.select("rule", "pattern", "replacement").collect()
-    return sorted(((r.rule, r.pattern, r.replacement) for r in rows), key=lambda r: r[0])
+    entry = F.struct("rule", "pattern", "replacement")
+    return rules.filter(F.length("pattern") > 0).agg(F.array_sort(F.collect_list(entry))).scalar()
 
 
-def rule_hits(text: Column, rules: list[tuple[str, str, str]]) -> Column:
+def rule_hits(text: Column, rules: Column) -> Column:
     """Sum over rules of the non-overlapping occurrences of each pattern."""
     safe = F.coalesce(text, F.lit(""))
-    total = F.lit(0)
-    for _name, pattern, _rep in rules:
-        if pattern:
-            total = total + tx.count_literal(safe, pattern)
-    return total.cast("int")
+    return F.aggregate(rules, F.lit(0), lambda total, r: total + tx.count_literal(safe, r["pattern"]))
 
 
-def apply_rules(text: Column, rules: list[tuple[str, str, str]]) -> Column:
+def apply_rules(text: Column, rules: Column) -> Column:
     """Each rule in turn replaces every non-overlapping occurrence of its pattern."""
-    out = text
-    for _name, pattern, rep in rules:
-        if pattern:
-            out = F.replace(out, F.lit(pattern), F.lit(rep))
-    return out
+    return F.aggregate(rules, text, lambda out, r: F.replace(out, r["pattern"], r["replacement"]))
 
 
 def word_occurrences(essays: DataFrame, text_col: str = "essay") -> DataFrame:
@@ -57,10 +43,11 @@ def word_occurrences(essays: DataFrame, text_col: str = "essay") -> DataFrame:
     return essays.select("essay_id", F.explode(tx.spelling_words(F.col(text_col))).alias("word"))
 
 
-def count_errors(essays: DataFrame, lexicon: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+def count_errors(essays: DataFrame, lexicon: DataFrame, rules: Column) -> DataFrame:
     """nb_orth_error per essay: unknown-word occurrences plus correction-rule hits."""
     per_essay = unknown_word_counts(essays, lexicon).withColumnRenamed("n_unknown", "_unknown")
-    base = essays.select("essay_id", rule_hits(F.col("essay"), rules).alias("_hits"))
+    ruled = essays.select("essay_id", "essay", rules.alias("_rules"))
+    base = ruled.select("essay_id", rule_hits(F.col("essay"), F.col("_rules")).alias("_hits"))
     return base.join(per_essay, "essay_id", "left").select(
         "essay_id",
         (F.col("_hits") + F.coalesce(F.col("_unknown"), F.lit(0))).cast("int").alias("nb_orth_error"),
@@ -88,9 +75,13 @@ def best_corrections(unknown_words: DataFrame, lexicon: DataFrame, max_distance:
     """(word, fix): the nearest lexicon word, then the most frequent, then the first in order.
 
     ``unknown_words`` holds distinct words absent from the lexicon.  Words with
-    no lexicon word within ``max_distance`` get no row.
+    no lexicon word within ``max_distance`` get no row.  A word longer than every
+    lexicon word by more than ``max_distance`` has none, so it makes no variants:
+    their number grows with the cube of the length.
     """
-    u = unknown_words.select(
+    longest = lexicon.agg(F.max(F.length("word"))).scalar()
+    near = unknown_words.filter(F.length("word") <= longest + max_distance)
+    u = near.select(
         F.col("word").alias("_u"), F.explode(deletion_variants(F.col("word"), max_distance)).alias("_v")
     )
     lx = lexicon.select(
@@ -124,7 +115,9 @@ def fix_maps(essays: DataFrame, lexicon: DataFrame, text_col: str = "essay", max
     unknown_occ = lookup_join(words, lexicon.select("word"), "word", "left_anti", salt_by=F.xxhash64("essay_id"))
     vocabulary = unknown_occ.select("word").distinct()
     fixes = best_corrections(vocabulary, lexicon, max_distance)
-    return unknown_occ.join(fixes, "word").groupBy("essay_id").agg(
+    # A common misspelling may be a large share of all rows, so its key is salted.
+    fixed = salted_join(unknown_occ, fixes, ["word"], "inner", F.xxhash64("essay_id"))
+    return fixed.groupBy("essay_id").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "fix"))).alias("fixes")
     )
 
@@ -149,10 +142,11 @@ def correct_words(essays: DataFrame, lexicon: DataFrame, text_col: str = "essay"
 
 
 def correct_text(
-    essays: DataFrame, lexicon: DataFrame, rules: list[tuple[str, str, str]], max_distance: int = 2
+    essays: DataFrame, lexicon: DataFrame, rules: Column, max_distance: int = 2
 ) -> DataFrame:
     """Apply the literal rules, then the lexicon corrections, to column ``essay``."""
-    ruled = essays.withColumn("essay", apply_rules(F.col("essay"), rules))
+    attached = essays.withColumn("_rules", rules)
+    ruled = attached.withColumn("essay", apply_rules(F.col("essay"), F.col("_rules"))).drop("_rules")
     return correct_words(ruled, lexicon, "essay", max_distance)
 
 

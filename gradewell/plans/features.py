@@ -22,6 +22,7 @@ from gradewell.plans.text import (
     build_corrected_corpus,
     read_corrected_corpus,
 )
+from gradewell.session import checkpoint_root
 from gradewell.sources.stages import stored_stage
 from gradewell.sources.tables import Tables
 
@@ -169,6 +170,12 @@ def embed_essays(spark: SparkSession, folder: str, corpus: DataFrame) -> DataFra
     return feature_rows(corpus, vecs)
 
 
+def glove_inputs(folder: str) -> list[str]:
+    """The files that the pretrained-vector design matrix is built from."""
+    names = ("essay_texts", "lexicon", "correction_rules", "lemma_forms", "word_vectors")
+    return [os.path.join(folder, f"{n}.parquet") for n in names]
+
+
 def read_glove_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Stored design matrix: essay_id, essay_set, split, score, features."""
 
@@ -177,9 +184,7 @@ def read_glove_matrix(spark: SparkSession, folder: str) -> DataFrame:
         lab = read_labels(spark, folder).select("essay_id", "split", "score")
         return rows.join(lab, "essay_id").select("essay_id", "essay_set", "split", "score", "features")
 
-    names = ("essay_texts", "lexicon", "correction_rules", "lemma_forms", "word_vectors")
-    inputs = [os.path.join(folder, f"{n}.parquet") for n in names]
-    return stored_stage(spark, "glove_design_matrix", build, {"version": 1}, inputs)
+    return stored_stage(spark, "glove_design_matrix", build, {"version": 1}, glove_inputs(folder))
 
 
 def glove_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +199,6 @@ def export_training_sets(spark: SparkSession, folder: str, out_path: str | None
     per split.  Without ``out_path`` the export goes under the checkpoint
     folder, named by the inputs' fingerprint.
     """
-    from gradewell.session import checkpoint_root
     from gradewell.sources import exports
     from gradewell.sources.stages import fingerprint
 
@@ -215,7 +219,9 @@ def corrected_pending(spark: SparkSession, folder: str, pending: DataFrame | Non
     pending = (pending if pending is not None else t.pending_essays).select(
         "essay_id", "essay_set", F.lit(None).cast("int").alias("domain1_score"), "essay"
     )
-    return build_corrected_corpus(pending, t.lexicon, rules)
+    # The counts, the vectors and the final rows each read the corrected texts.
+    checkpoint_root(spark)
+    return build_corrected_corpus(pending, t.lexicon, rules).checkpoint()
 
 
 def pending_feature_rows(spark: SparkSession, folder: str, pending: DataFrame | None = None) -> DataFrame:

@@ -73,8 +73,9 @@ def read_labels(spark: SparkSession, folder: str, fraction: float = 0.7, seed: i
 
 
 def current_essays(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per essay: the newest delivery wins whole."""
-    return read_current(spark, folder)
+    """The stored table of current essays: one row per essay, the newest delivery winning whole."""
+    inputs = [os.path.join(folder, "essay_texts.parquet")]
+    return stored_stage(spark, "current_essays", lambda: read_current(spark, folder), {"version": 1}, inputs)
 
 
 def drop_unscored(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewell.operators import diagnostics, modellog, regression
-from gradewell.operators.moments import moments
-from gradewell.plans.features import feature_names, pending_feature_rows, read_glove_matrix
-from gradewell.operators.labels import PROMPTS
+from gradewell.operators.moments import combine, moments
+from gradewell.plans.features import feature_names, glove_inputs, pending_feature_rows, read_glove_matrix
+from gradewell.operators.labels import PROMPTS, split_hash
 from gradewell.session import checkpoint_root
 from gradewell.sources.experiment_log import ExperimentLog
-from gradewell.sources.stages import fingerprint
+from gradewell.sources.stages import fingerprint, stored_stage
 from gradewell.sources.tables import Tables
 
+RIDGE_PENALTIES = tuple(10.0**i for i in range(10))
 SVR_CS = [1e-05, 0.0001, 0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0]
 
 
@@ -71,21 +72,32 @@ def _uncentered(spark: SparkSession, folder: str):
     return _names(spark, folder, matrix), m, diagnostics.uncentered_vif(m)
 
 
-def collinearity_report(spark: SparkSession, folder: str, out_csv: str | None = None) -> DataFrame:
-    """Uncentred inflation per feature; the two shares are in the log and optional CSV."""
-    names, m, vif = _uncentered(spark, folder)
-    table = diagnostics.vif_table(spark, names, vif)
-    if out_csv:
-        table.coalesce(1).write.mode("overwrite").option("header", True).csv(out_csv)
-    return table
+def collinearity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncentred inflation per feature, saved as CSV and read back.
 
+    The shares of strongly correlated pairs and of highly inflated features
+    are saved beside it (``collinearity_shares``) and logged.
+    """
+
+    def build():
+        names, _m, vif = _uncentered(spark, folder)
+        return diagnostics.vif_table(spark, names, vif)
+
+    shares = collinearity_shares(spark, folder).first()
+    _log.info("correlated pairs: %.4f, high inflation: %.4f", shares.correlated_share, shares.high_vif_share)
+    return stored_stage(spark, "collinearity", build, {}, glove_inputs(folder), "variable string, vif double")
+
+
+def collinearity_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """One row, saved as CSV: the correlated-pair share and the high-inflation share."""
+    schema = "correlated_share double, high_vif_share double"
 
-def collinearity_summary(spark: SparkSession, folder: str) -> dict:
-    """Correlated-pair share and high-inflation share of the design matrix."""
-    names, m, vif = _uncentered(spark, folder)
-    pairs, hits, share = diagnostics.correlated_share(diagnostics.correlation_matrix(m))
-    n, high, hshare = diagnostics.high_vif_share(vif)
-    return {"n_pairs": pairs, "n_correlated": hits, "correlated_share": share, "n_features": n, "n_high": high, "high_vif_share": hshare}
+    def build():
+        _names_, m, vif = _uncentered(spark, folder)
+        pairs = diagnostics.correlated_share(diagnostics.correlation_matrix(m))
+        return spark.createDataFrame([(pairs[2], diagnostics.high_vif_share(vif)[2])], schema)
+
+    return stored_stage(spark, "collinearity_shares", build, {}, glove_inputs(folder), schema)
 
 
 def high_vif_share(spark: SparkSession, folder: str, threshold: float = 5.0) -> DataFrame:
@@ -239,15 +251,52 @@ def grade_essays(spark: SparkSession, folder: str, models: DataFrame, pending: D
     return graded.select("essay_id", "essay_set", F.col("prediction").alias("predicted_score"))
 
 
-def grade_pending_essays(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Every pending essay graded by its prompt's ridge model (a z-score); null without a model."""
-    graded = grade_essays(spark, folder, prompt_models(spark, folder))
-    if out_path is None:
-        out_path = f"{checkpoint_root(spark).rstrip('/')}/graded/{fingerprint(spark, 'graded', {}, [folder])}"
-    graded.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def grade_pending_essays(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pending essay graded by its prompt's ridge model (a z-score), stored; null without a model."""
+
+    def build():
+        return grade_essays(spark, folder, prompt_models(spark, folder))
+
+    return stored_stage(spark, "graded", build, {"version": 1}, [*glove_inputs(folder), f"{folder}/pending_essays.parquet"])
 
 
+def tune_ridge_penalty(
+    spark: SparkSession, folder: str, alphas: tuple[float, ...] = RIDGE_PENALTIES, folds: int = 5
+) -> DataFrame:
+    """Cross-validated error of every ridge penalty per prompt, the best one marked.
+
+    One scan gathers the moments of each prompt's folds; every fit comes from
+    sums of them.  A second scan predicts each train row with the fits that
+    left its fold out, and each test row with the fits on all train rows.
+    """
+    matrix = read_glove_matrix(spark, folder).filter(F.col("essay_set").isin(PROMPTS))
+    matrix = matrix.withColumn("fold", (split_hash() % folds).cast("int"))
+    part = F.col("essay_set") * folds + F.col("fold")
+    parts = design_moments(matrix.filter("split = 'train'").withColumn("part", part), "part", "score")
+    models = {}
+    for prompt in PROMPTS:
+        own = {p % folds: m for p, m in parts.items() if p // folds == prompt}
+        if len(own) < 2:
+            continue
+        rest = {str(f): combine([m for g, m in own.items() if g != f]) for f in own} | {"test": combine(list(own.values()))}
+        for fold, m in rest.items():
+            models |= {f"{prompt}/{fold}/{i}": regression.ridge_from_moments(m, a) for i, a in enumerate(alphas)}
+    penalties = F.posexplode(F.array(*map(F.lit, alphas))).alias("i", "alpha")
+    rows = matrix.select("essay_set", "split", "fold", "score", "features", penalties)
+    left_out = F.when(F.col("split") == "train", F.col("fold").cast("string")).otherwise("test")
+    key = F.concat_ws("/", "essay_set", left_out, "i")
+    pred = regression.predict_with_table(rows, regression.model_table(spark, models), key).filter("prediction IS NOT NULL")
+    squared = (F.col("score") - F.col("prediction")) ** 2
+    errors = pred.groupBy("essay_set", "alpha").agg(
+        F.avg(F.when(F.col("split") == "train", squared)).alias("cv_error"),
+        F.avg(F.when(F.col("split") == "test", squared)).alias("test_error"),
+    )
+    # One row per prompt and penalty from here on.
+    prompt = Window.partitionBy("essay_set")
+    good = F.col("cv_error") <= F.min("cv_error").over(prompt) + 1e-9
+    best = errors.withColumn("_good", F.when(good, F.col("alpha")))
+    return best.withColumn("chosen", F.col("alpha").eqNullSafe(F.max("_good").over(prompt))).drop("_good")
+
 
 def best_model_by_family(spark: SparkSession, folder: str) -> DataFrame:
     """Lowest-test-error model per family and embedding in the experiment log."""
@@ -271,28 +320,35 @@ SELECT family, vec, model, train_error, test_error FROM r WHERE rn = 1
 
 def experiment_log_path(spark: SparkSession, folder: str, name: str = "experiments") -> str:
     """Shared location of the stored log for the tables of ``folder``."""
-    names = ("essay_texts", "lexicon", "correction_rules", "lemma_forms", "word_vectors", "model_runs")
+    names = ("essay_texts", "lexicon", "correction_rules", "lemma_forms", "word_vectors", "stop_words", "model_runs")
     fp = fingerprint(spark, name, {}, [f"{folder}/{n}.parquet" for n in names])
     return f"{checkpoint_root(spark).rstrip('/')}/logs/{name}/{fp}"
 
 
-def run_experiments(spark: SparkSession, folder: str, log_root: str, stages: tuple[str, ...] = ("ridge", "svr")) -> DataFrame:
+def open_log(spark: SparkSession, folder: str, log_root: str) -> tuple[ExperimentLog, DataFrame]:
+    """The stored log and its rows; a new one starts from the distinct rows of ``model_runs``."""
+    log = ExperimentLog(spark, log_root)
+    current = log.read()
+    return log, current if current is not None else log.write(modellog.read_log(Tables(spark, folder).model_runs))
+
+
+def run_experiments(
+    spark: SparkSession, folder: str, log_root: str, stages: tuple[str, ...] = ("ridge", "svr"),
+    vec: str = "glove", matrix: DataFrame | None = None,
+) -> DataFrame:
     """The modelling job: each stage fits only models missing from the stored log.
 
-    The log starts from the distinct rows of ``model_runs``; after each stage
-    the merged log is written as a new version, so a rerun after any stop
-    resumes from the last complete version and refits nothing already logged.
+    After each stage the merged log is written as a new version, so a rerun
+    after any stop resumes from the last complete version and refits nothing
+    already logged.
     """
-    log = ExperimentLog(spark, log_root)
-    current = log.read()
-    if current is None:
-        current = log.write(modellog.read_log(Tables(spark, folder).model_runs))
+    log, current = open_log(spark, folder, log_root)
     for stage in stages:
         logged = modellog.logged_names(current)
         if stage == "ridge":
-            results = _ridge_results(spark, folder, logged)
+            results = _ridge_results(spark, folder, logged, vec, matrix)
         elif stage == "svr":
-            results, info = _svr_results(spark, folder, logged)
+            results, info = _svr_results(spark, folder, logged, vec, matrix)
             report_fits(info)
         else:
             raise ValueError(f"unknown stage {stage!r}")

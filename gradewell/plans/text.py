@@ -279,11 +279,11 @@ CORRECTED_COLUMNS = [
 def build_corrected_corpus(graded: DataFrame, lexicon: DataFrame, rules, max_distance: int = 2) -> DataFrame:
     """Counts and error count on the raw text; essay = strip(blank(correct(raw)))."""
     raw = graded.select("essay_id", "essay_set", "domain1_score", "essay")
-    counted = raw.select(
-        "*",
+    counted = raw.withColumn("_rules", rules).select(
+        *raw.columns,
         *[c.alias(n) for n, c in tx.count_feature_columns(F.col("essay")).items()],
-        spelling.rule_hits(F.col("essay"), rules).alias("_hits"),
-        spelling.apply_rules(F.col("essay"), rules).alias("_ruled"),
+        spelling.rule_hits(F.col("essay"), F.col("_rules")).alias("_hits"),
+        spelling.apply_rules(F.col("essay"), F.col("_rules")).alias("_ruled"),
     )
     unknown = spelling.unknown_word_counts(raw, lexicon)
     maps = spelling.fix_maps(counted.select("essay_id", F.col("_ruled").alias("essay")), lexicon, "essay", max_distance)

@@ -68,9 +68,19 @@ def stored_stage(
     build: Callable[[], DataFrame],
     params: dict,
     inputs: list[str],
+    csv_schema: str | None = None,
 ) -> DataFrame:
-    """The stage's stored table, building and writing it first when absent."""
+    """The stage's stored table, building and writing it first when absent.
+
+    With ``csv_schema`` the table is one CSV file with a header, for readers
+    outside Spark, and is read back with that schema: for reports, whose size
+    does not grow with the data.
+    """
     path = stage_path(spark, name, params, inputs)
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        out = build()
+        if csv_schema:
+            out.coalesce(1).write.mode("overwrite").csv(path, header=True)
+        else:
+            out.write.mode("overwrite").parquet(path)
+    return spark.read.csv(path, schema=csv_schema, header=True) if csv_schema else spark.read.parquet(path)

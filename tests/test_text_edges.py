@@ -53,11 +53,20 @@ def test_tokenize_and_normalize(spark):
 
 def test_literal_rules_count_and_apply(spark):
     # Made-up rules for the test: a regex metacharacter and an overlapping pattern.
-    rules = [("a_dot", "a.", "A"), ("b_double", "  ", " ")]
-    hits = _one(spark, ["a.a.xa", "   ", "ab"], lambda c: spelling.rule_hits(c, rules))
-    assert hits == [2, 1, 0]
-    applied = _one(spark, ["a.a.xa", "   "], lambda c: spelling.apply_rules(c, rules))
-    assert applied == ["AAxa", "  "]
+    rows = [("b_double", "  ", " "), ("a_dot", "a.", "A"), ("c_empty", "", "x")]
+    rules = spelling.load_rules(spark.createDataFrame(rows, "rule string, pattern string, replacement string"))
+    texts = spark.createDataFrame([(1, "a.a.xa"), (2, "   "), (3, "ab"), (4, None)], "i int, s string").withColumn("r", rules)
+    got = texts.select("i", spelling.rule_hits(F.col("s"), F.col("r")), spelling.apply_rules(F.col("s"), F.col("r")))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 2, "AAxa"), (2, 1, "  "), (3, 0, "ab"), (4, 0, None)]
+
+
+def test_very_long_words_and_common_misspellings_are_corrected_quickly(spark):
+    # Made-up texts for the test: one word of 5,000 letters, and a misspelling in every row.
+    lexicon = spark.createDataFrame([("house", 10), ("the", 9)], "word string, frequency long")
+    texts = [(i, "the hause " + "x" * (5000 if i == 0 else 3)) for i in range(200)]
+    fixed = spelling.correct_words(spark.createDataFrame(texts, "essay_id long, essay string"), lexicon)
+    want = {i: t.replace("hause", "house") for i, t in texts}
+    assert {r.essay_id: r.essay for r in fixed.collect()} == want
 
 
 def test_correction_prefers_distance_then_frequency_then_spelling(spark):
