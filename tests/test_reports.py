@@ -107,3 +107,12 @@ def test_generated_essays_ignore_the_order_of_model_rows(spark):
         for m in (model, model.orderBy(F.desc("next_char")))
     ]
     assert texts[0] == texts[1]
+
+
+def test_networks_on_learned_vectors_are_logged_once(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(network, "GRID", [(10, 10), (25, 10)])
+    first = rows_of_spark(network.word2vec_network_experiments(spark, small_folder))
+    assert len(first) == 50 * len({r[0] for r in first})
+    log = models.open_log(spark, small_folder, models.experiment_log_path(spark, small_folder, "network_w2v"))[1]
+    assert {r[0] for r in first} <= {r.model for r in log.collect()}
+    assert_same_rows(rows_of_spark(network.word2vec_network_experiments(spark, small_folder)), first)
