@@ -31,8 +31,8 @@ END_ID = 1
 SHARD_DOCS, SHARD_BYTES = 8192, 32 << 20
 #: Words are looked up by their first eight bytes, hashed to so many bits.
 TERM_BITS = 18
-#: Terms of a seed that the index is asked for, the most telling first.
-QUERY_TERMS = 12
+#: Terms that more than one document in so many holds have a full row of weights.
+COMMON_SHARE = 8
 K1, B = 1.2, 0.75
 
 
@@ -75,15 +75,20 @@ class ShardIndex:
         words = np.bincount(rows, weights=counts, minlength=n)
         weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * words[rows] / mean_words))
         order = np.argsort(terms, kind="stable")
-        self.terms, heads = np.unique(terms[order], return_index=True)
-        self.bounds = np.append(heads, len(terms))
+        sizes = np.diff(runs(terms[order]))
+        order = order[np.repeat(sizes > 1, sizes)]  # terms of one document connect nothing
+        sizes = sizes[sizes > 1]
+        slots = np.repeat(np.arange(len(sizes)), sizes)
         self.docs, self.weights = rows[order], weights[order].astype(np.float32)
-        # A seed asks for its best terms among those that other documents hold.
-        slot = np.searchsorted(self.terms, terms)
-        shared = np.diff(self.bounds)[slot] > 1
-        best = np.lexsort((-weights[shared], rows[shared]))
-        self.asked, of = slot[shared][best], rows[shared][best]
-        self.asked_bounds = np.searchsorted(of, np.arange(n + 1))
+        self.heads, self.sizes = np.cumsum(sizes) - sizes, sizes
+        common = np.flatnonzero(sizes > n // COMMON_SHARE)
+        self.common_row = np.full(len(sizes), -1)
+        self.common_row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), n), dtype=np.float32)
+        at = np.flatnonzero(self.common_row[slots] >= 0)
+        self.common[self.common_row[slots[at]], self.docs[at]] = self.weights[at]
+        by_doc = np.argsort(self.docs, kind="stable")
+        self.asked, self.asked_bounds = slots[by_doc], np.searchsorted(self.docs[by_doc], np.arange(n + 1))
         self.unused = np.ones(n, dtype=np.float32)
         self.next = 0
 
@@ -91,16 +96,20 @@ class ShardIndex:
         self.unused[doc] = 0
         return doc
 
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 of every document for all terms of the seed."""
+        slots = self.asked[self.asked_bounds[seed] : self.asked_bounds[seed + 1]]
+        row = self.common_row[slots]
+        rare = slots[row < 0]
+        at = flat_index(self.heads[rare], self.sizes[rare])
+        return self.common[row[row >= 0]].sum(0) + np.bincount(self.docs[at], weights=self.weights[at], minlength=len(self.unused))
+
     def neighbour(self, seed: int) -> int:
         """The best unused document by BM25; the next in order if none shares a term; -1 at the end."""
-        a, b = self.asked_bounds[seed], self.asked_bounds[seed + 1]
-        slots = self.asked[a : min(b, a + QUERY_TERMS)]
-        if len(slots):
-            at = flat_index(self.bounds[slots], self.bounds[slots + 1] - self.bounds[slots])
-            scores = np.bincount(self.docs[at], weights=self.weights[at], minlength=len(self.unused)) * self.unused
-            best = int(scores.argmax())
-            if scores[best] > 0:
-                return self.take(best)
+        scores = self.scores(seed) * self.unused
+        best = int(scores.argmax())
+        if scores[best] > 0:
+            return self.take(best)
         while self.next < len(self.unused) and not self.unused[self.next]:
             self.next += 1
         return self.take(self.next) if self.next < len(self.unused) else -1

@@ -112,3 +112,17 @@ def test_neighbours_share_words(spark):
     for r in pack_documents(docs).collect():
         windows.setdefault(r.sequence_id, set()).add(r.doc_id % 2)
     assert sum(len(w) > 1 for w in windows.values()) <= 2
+
+
+def packed_order(docs) -> list[int]:
+    """Ids in the order in which their documents were packed."""
+    rows = sorted(pack_documents(docs).collect(), key=lambda r: (r.sequence_id, r.offset))
+    return list(dict.fromkeys(r.doc_id for r in rows))
+
+
+def test_all_words_of_a_seed_count(spark):
+    """Made-up words: the first text shares 12 rare ones with the second, 60 less rare ones with the last."""
+    rare, usual = [f"r{i}" for i in range(12)], [f"u{i}" for i in range(60)]
+    texts = [" ".join(rare + usual), " ".join(rare), *(" ".join(usual[i::3]) for i in range(3)), " ".join(usual)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert packed_order(docs)[:2] == [0, 5]
