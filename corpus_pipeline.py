@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop near duplicates of a document with a smaller id."""
-    kept = near_duplicates(docs.select("doc_id", "text")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    dropped = near_duplicates(docs.select("doc_id", "text")).where("NOT kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)  # a null id matches none, so its row stays
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

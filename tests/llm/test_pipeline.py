@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from gradewell.llm.pii import fixed_formats
 
 
 def test_stages_keep_clean_documents(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    unnamed = docs.orderBy("doc_id").limit(1).withColumn("doc_id", F.lit(None).cast("long"))
+    docs = docs.unionByName(unnamed).checkpoint()
     before = {r.doc_id: r.text for r in docs.collect()}
     names = docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -15,6 +19,7 @@ def test_stages_keep_clean_documents(spark, folder):
         assert docs.columns == names
         after = {r.doc_id: r.text for r in docs.collect()}
         assert after.keys() <= before.keys()
+        assert None in after
         if name == "language":
             assert len(after) == len(before)
         if name in ("language", "near duplicates"):
