@@ -89,11 +89,12 @@ class ShardIndex:
         self.common[self.common_row[slots[at]], self.docs[at]] = self.weights[at]
         by_doc = np.argsort(self.docs, kind="stable")
         self.asked, self.asked_bounds = slots[by_doc], np.searchsorted(self.docs[by_doc], np.arange(n + 1))
-        self.unused = np.ones(n, dtype=np.float32)
+        self.unused = np.ones(n, dtype=bool)
         self.next = 0
+        self.seed, self.ranked = -1, np.zeros(0)
 
     def take(self, doc: int) -> int:
-        self.unused[doc] = 0
+        self.unused[doc] = False
         return doc
 
     def scores(self, seed: int) -> np.ndarray:
@@ -106,9 +107,11 @@ class ShardIndex:
 
     def neighbour(self, seed: int) -> int:
         """The best unused document by BM25; the next in order if none shares a term; -1 at the end."""
-        scores = self.scores(seed) * self.unused
-        best = int(scores.argmax())
-        if scores[best] > 0:
+        if seed != self.seed:
+            self.seed, self.ranked = seed, self.scores(seed) * self.unused
+        best = int(self.ranked.argmax())
+        if self.ranked[best] > 0:
+            self.ranked[best] = 0
             return self.take(best)
         while self.next < len(self.unused) and not self.unused[self.next]:
             self.next += 1
@@ -118,20 +121,22 @@ class ShardIndex:
 def _fill(index: ShardIndex, sizes: np.ndarray, window: int) -> np.ndarray:
     """Pieces (document, start, length, sequence, offset) of a shard's windows."""
     pieces, sequence, offset = [], 0, 0
-    doc = index.neighbour(0) if len(sizes) else -1
+    seed = doc = index.take(0) if len(sizes) else -1
     left = int(sizes.sum())
     room = window
     while doc >= 0:
         start, size = 0, int(sizes[doc])
         while start < size:
-            if offset == 0:  # the last tokens go into full sequences of a power of two each
+            if offset == 0:
+                seed = doc
+                # The last tokens go into full sequences of a power of two each.
                 room = window if left >= window else 1 << (left.bit_length() - 1)
             n = min(size - start, room - offset)
             pieces.append((doc, start, n, sequence, offset))
             start, offset, left = start + n, offset + n, left - n
             if offset == room:
                 sequence, offset = sequence + 1, 0
-        doc = index.neighbour(doc)
+        doc = index.neighbour(seed)
     return np.array(pieces, dtype=np.int64).reshape(-1, 5)
 
 

@@ -126,3 +126,11 @@ def test_all_words_of_a_seed_count(spark):
     texts = [" ".join(rare + usual), " ".join(rare), *(" ".join(usual[i::3]) for i in range(3)), " ".join(usual)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     assert packed_order(docs)[:2] == [0, 5]
+
+
+def test_a_window_stays_with_its_seed(spark):
+    """Made-up words: the second text is most like the last, but the third is more like the first."""
+    a, b, c = ([f"{x}{i}" for i in range(40)] for x in "abc")
+    texts = [" ".join(a + b[:5]), " ".join(a[:30] + c), " ".join(a[10:30]), " ".join(c + b[:5]), "filler " * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert packed_order(docs) == [0, 1, 2, 3, 4]
