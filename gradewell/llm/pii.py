@@ -77,7 +77,10 @@ def fixed_formats(text: str) -> list[tuple[int, int, str]]:
 
 
 def _contexts(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int, str, str, bool]]:
-    """The seeds, and words of at least 8 characters and 3 digits, each with its context."""
+    """The seeds, and words of at least 8 characters and 3 digits, each with its context.
+
+    A seed behind a name and an equals sign or colon has two: the name and the word before.
+    """
     seen, before, i, covered = [], "", 0, 0
     for m in _WORD.finditer(text):
         start, end = m.span()
@@ -89,7 +92,11 @@ def _contexts(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, i
             covered = max(covered, found[i][1])
             i += 1
         if seed:
-            seen.append((seed[0], seed[1], before, text[seed[0] : seed[1]], True))
+            value = text[seed[0] : seed[1]]
+            seen.append((seed[0], seed[1], before, value, True))
+            named = _NAMED.match(word)
+            if named and seed[0] >= start + len(named[1]):
+                seen.append((seed[0], seed[1], named[1].lower(), value, True))
         elif start >= covered and len(word) >= 8 and sum("0" <= c <= "9" for c in word) >= 3:
             named = _NAMED.match(word)
             context, value = (named[1].lower(), named[2]) if named else (before, word)

@@ -59,6 +59,15 @@ def test_contexts_reveal_other_identifiers(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_names_before_known_addresses_reveal_other_identifiers(spark):
+    """Made-up addresses and a made-up code stand behind the same name, without a space."""
+    texts = [f"write to {name}user{i}@mail.example.com" for i in range(8) for name in ("contact=", "Reach:")]
+    texts += ["ask contact=ZX-4471-99Q today", "ask reach:ZX-5582-00R today", "ask other=ZX-6693-11S today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert [clean[i] for i in range(16, 19)] == ["ask contact=[ID] today", "ask reach:[ID] today", texts[18]]
+
+
 def test_every_document(spark, folder):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     for r in personal_data_digest(spark, folder).collect():
