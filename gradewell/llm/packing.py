@@ -1,8 +1,10 @@
 """Pack documents into training windows, each seed document followed by its nearest unused neighbours.
 
-The corpus is cut into shards of some thousand documents as it is read, so no
-text is shuffled.  Each shard gets a BM25 inverted index whose document
-frequencies and mean length come from the whole corpus.  A window starts with a
+The corpus is cut into shards of some thousand documents as it is read, and each
+shard is stored as one compressed row.  Each shard gets a BM25 inverted index
+whose document frequencies and mean length come from the whole corpus: tasks add
+up the frequencies by range of the words' hashes, and send each shard those of
+its own words only, so no task holds the whole vocabulary.  A window starts with a
 seed document; the index returns the unused documents most like it, which fill
 the window in that order.  A document that does not fit is cut, and its rest is
 the seed of the next window.  What is left at a shard's end is cut into lengths
@@ -21,65 +23,112 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.llm.bpe import default_tokenizer, encoder_for, flat_index, load_vocabulary
-from gradewell.llm.packed import runs, sum_of_tasks
+from gradewell.llm.packed import pack, runs, unpack_all
 from gradewell.llm.wordhash import Slice, word_slices
-from gradewell.session import ship_package
+from gradewell.session import checkpoint_root, ship_package
 
 WINDOW_TOKENS = 2048
 END_ID = 1
 #: A shard is closed at so many documents or bytes of text.
 SHARD_DOCS, SHARD_BYTES = 8192, 32 << 20
-#: Words are looked up by their first eight bytes, hashed to so many bits.
-TERM_BITS = 18
+#: Hash ranges at least; beyond, as many as there are shuffle partitions.
+MIN_RANGES = 16
 #: Terms that more than one document in so many holds have a full row of weights.
 COMMON_SHARE = 8
 K1, B = 1.2, 0.75
 
 
+_STORED = "shard long, documents long, words long, texts binary, ranges array<struct<part:int,hashes:binary,held:binary>>"
+_PARTS = "shard long, part int, data binary"
+
+
 def _terms(s: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, term, occurrences) of each distinct term of each row, in that order."""
-    padded = np.concatenate([s.data, np.zeros(8, np.uint8)])
-    at_each = np.lib.stride_tricks.as_strided(padded[:8].view(np.uint64), (len(s.data) + 1,), (1,))
-    cut = np.minimum(s.ends - s.starts, 8).astype(np.uint64)
-    heads = at_each[s.starts] & (~np.uint64(0) >> ((np.uint64(8) - cut) * np.uint64(8)))
-    terms = (heads * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TERM_BITS)
-    rows = np.repeat(np.arange(s.rows, dtype=np.uint64), np.diff(s.row_words))
-    both = np.sort((rows << np.uint64(TERM_BITS)) | terms)
-    cuts = runs(both)
-    both = both[cuts[:-1]]
-    return (both >> np.uint64(TERM_BITS)).astype(np.int64), (both & np.uint64((1 << TERM_BITS) - 1)).astype(np.int64), np.diff(cuts)
-
-
-def term_statistics(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, int, float]:
-    """Documents that hold each term, all documents, and their mean number of words.
-
-    The result has 2**TERM_BITS entries whatever the corpus holds.
-    """
+    """(row, hash of the whole word, occurrences) of each distinct word of each row, in that order."""
+    rows, hashes = np.repeat(np.arange(s.rows), np.diff(s.row_words)), s.word_hashes()
+    order = np.argsort(hashes)
+    order = order[np.argsort(rows[order].astype(np.uint16), kind="stable")]
+    rows, hashes = rows[order], hashes[order]
+    new = np.ones(len(rows), dtype=bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+    heads = np.flatnonzero(new)
+    return rows[heads], hashes[heads], np.diff(np.append(heads, len(rows)))
+
+
+def _shard_terms(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for all documents of a shard."""
+    found, n = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+    for chunk in texts.chunks:
+        for s in word_slices(chunk):
+            rows, hashes, times = _terms(s)
+            found.append((rows + n + s.first, hashes, times))
+        n += len(chunk)
+    rows, hashes, times = map(np.concatenate, zip(*found))
+    return rows, hashes, times
+
+
+def _cut(parts: int):
+    """Documents to shards, each with the number of its documents that hold each word, by hash range."""
+
+    def stored(held: list[pa.RecordBatch], first: int) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        _, hashes, times = _shard_terms(table["text"])
+        hashes = np.sort(hashes)
+        cuts = runs(hashes)
+        hashes, counts = hashes[cuts[:-1]], np.diff(cuts)
+        bounds = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+        ranges = [{"part": p, "hashes": pack(hashes[a:b]), "held": pack(counts[a:b])} for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(table)
+        kinds = pa.list_(pa.struct([("part", pa.int32()), ("hashes", pa.binary()), ("held", pa.binary())]))
+        columns = {"shard": [first], "documents": [table.num_rows], "words": [int(times.sum())], "texts": pa.array([sink.getvalue().to_pybytes()], pa.binary()), "ranges": pa.array([ranges], kinds)}
+        return pa.RecordBatch.from_pydict(columns)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        held = np.zeros((1 << TERM_BITS) + 2, dtype=np.int64)  # the last two: documents and words
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A shard is named by its first sequence; it has no more of them than bytes and documents.
+        first = TaskContext.get().partitionId() << 36
+        held: list[pa.RecordBatch] = []
+        n = size = 0
         for batch in batches:
-            for s in word_slices(batch[text_col]):
-                held[:-2] += np.bincount(_terms(s)[1], minlength=1 << TERM_BITS)
-                held[-2:] += s.rows, len(s.starts)
-        return held
+            step = max(1, min(SHARD_DOCS, int(batch.num_rows * SHARD_BYTES / max(1, batch.nbytes))))
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                held.append(part)
+                n, size = n + part.num_rows, size + part.nbytes
+                if n >= SHARD_DOCS or size >= SHARD_BYTES:
+                    yield stored(held, first)
+                    first, held, n, size = first + n + size, [], 0, 0
+        if n:
+            yield stored(held, first)
+
+    return run
+
 
-    total = sum_of_tasks(docs.select(text_col), count, (1 << TERM_BITS) + 2)
-    return total[:-2], int(total[-2]), float(max(1.0, total[-1] / max(1, total[-2])))
+def _add_up(table: pa.Table) -> pa.Table:
+    """The corpus's document frequencies of one hash range, for the words that several documents of a shard hold."""
+    hashes, held = unpack_all(table["hashes"], np.uint64), unpack_all(table["held"], np.int64)
+    order = np.argsort(hashes)
+    cuts = runs(hashes[order])
+    total = np.empty(len(hashes), dtype=np.int64)
+    total[order] = np.repeat(np.add.reduceat(held[order], cuts[:-1]), np.diff(cuts))
+    ends = np.cumsum([len(b.as_buffer()) // 8 for b in table["hashes"]])
+    data = [pack(t[h > 1]) for t, h in zip(np.split(total, ends[:-1]), np.split(held, ends[:-1]))]
+    return pa.table({"shard": table["shard"], "part": table["part"], "data": pa.array(data, pa.binary())})
 
 
 class ShardIndex:
     """Inverted index of one shard; returns the unused document most like a seed."""
 
     def __init__(self, rows, terms, counts, n: int, idf: np.ndarray, mean_words: float):
+        """``idf`` has the terms that several documents of the shard hold, in order."""
         words = np.bincount(rows, weights=counts, minlength=n)
-        weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * words[rows] / mean_words))
+        weights = counts * (K1 + 1) / (counts + K1 * (1 - B + B * words[rows] / mean_words))
         order = np.argsort(terms, kind="stable")
         sizes = np.diff(runs(terms[order]))
         order = order[np.repeat(sizes > 1, sizes)]  # terms of one document connect nothing
         sizes = sizes[sizes > 1]
         slots = np.repeat(np.arange(len(sizes)), sizes)
-        self.docs, self.weights = rows[order], weights[order].astype(np.float32)
+        self.docs, self.weights = rows[order], (weights[order] * idf[slots]).astype(np.float32)
         self.heads, self.sizes = np.cumsum(sizes) - sizes, sizes
         common = np.flatnonzero(sizes > n // COMMON_SHARE)
         self.common_row = np.full(len(sizes), -1)
@@ -151,60 +200,53 @@ def pack_documents(
     ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``.  Each row of
     ``docs`` is a document of its own, also where ids repeat or are null.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
     vocabulary = load_vocabulary(tokenizer or default_tokenizer())
-    held, total, mean_words = term_statistics(docs, text_col)
-    idf = np.log1p((total - held + 0.5) / (held + 0.5)).astype(np.float32)
     names = [id_col, "start", "length", *["ids"] * with_ids, "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
-    def shard(names_in: pa.ChunkedArray, found: list, tokens: list, counts: list, first: int) -> tuple[pa.RecordBatch, int]:
+    def windows(table: pa.Table) -> pa.Table:
+        """One shard's texts (part -1) and its words' frequencies to pieces."""
+        table = table.sort_by("part")
+        first = table["shard"][0].as_py()
+        texts = pa.ipc.open_stream(table["data"][0].as_buffer()).read_all()
+        held = unpack_all(table["data"][1:], np.int64)
+        tokens, counts = [], []
+        encoder = encoder_for(vocabulary)
+        for chunk in texts["text"].chunks:
+            for _, ids, by_row in encoder.encode_column(chunk):
+                tokens.append(ids)
+                counts.append(by_row)
         sizes = np.concatenate(counts) + 1
         ends = np.cumsum(sizes)
         ids = np.full(ends[-1], end_id, dtype=np.uint32)
         inside = np.ones(len(ids), dtype=bool)
         inside[ends - 1] = False
         ids[inside] = np.concatenate(tokens)
-        index = ShardIndex(*map(np.concatenate, zip(*found)), len(sizes), idf, mean_words)
+        idf = np.log1p((total - held + 0.5) / (held + 0.5))
+        index = ShardIndex(*_shard_terms(texts["text"]), len(sizes), idf, mean_words)
         doc, start, length, sequence, offset = _fill(index, sizes, window).T
         begin = (ends - sizes)[doc] + start
         raw = memoryview(ids.view(np.uint8))
         crc = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(begin.tolist(), (begin + length).tolist())]
-        columns = {id_col: names_in.take(pa.array(doc)).combine_chunks(), "start": start, "length": length, "ids_crc32": np.array(crc, np.int64), "doc_tokens": sizes[doc], "sequence_id": sequence + first, "offset": offset}
+        columns = {id_col: texts["id"].take(pa.array(doc)).combine_chunks(), "start": start, "length": length, "ids_crc32": np.array(crc, np.int64), "doc_tokens": sizes[doc], "sequence_id": sequence + first, "offset": offset}
         if with_ids:
             bounds = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
             columns["ids"] = pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids[flat_index(begin, length)].view(np.int32)))
         arrays = [columns[n] if isinstance(columns[n], pa.Array) else pa.array(columns[n]) for n in names]
-        return pa.RecordBatch.from_arrays(arrays, names=names), first + int(sequence.max()) + 1
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(vocabulary)
-        sequence = TaskContext.get().partitionId() << 36
-        keys: list[pa.Array] = []
-        found, tokens, counts = [], [], []
-        n = size = 0
-        for batch in batches:
-            # Slices of a batch end at the same rows whatever reads them next.
-            step = max(1, min(SHARD_DOCS, int(batch.num_rows * SHARD_BYTES / max(1, batch.nbytes))))
-            for at in range(0, batch.num_rows, step):
-                part = batch.slice(at, step)
-                keys.append(part[id_col])
-                for s in word_slices(part[text_col]):
-                    rows, terms, times = _terms(s)
-                    found.append((rows + n + s.first, terms, times))
-                for _, ids, by_row in encoder.encode_column(part[text_col]):
-                    tokens.append(ids)
-                    counts.append(by_row)
-                n, size = n + part.num_rows, size + part.nbytes
-                if n >= SHARD_DOCS or size >= SHARD_BYTES:
-                    out, sequence = shard(pa.chunked_array(keys), found, tokens, counts, sequence)
-                    yield out
-                    keys, found, tokens, counts, n, size = [], [], [], [], 0, 0
-        if n:
-            yield shard(pa.chunked_array(keys), found, tokens, counts, sequence)[0]
+        return pa.Table.from_arrays(arrays, names=names)
 
     key = docs.schema[id_col].dataType.simpleString()
     kinds = ", ".join(f"`{n}` {key if n == id_col else 'array<int>' if n == 'ids' else 'long'}" for n in names)
-    return docs.select(id_col, text_col).mapInArrow(run, kinds)
+    # Shards are cut once and stored, so that a repeated task can't cut them elsewhere.
+    parts = max(MIN_RANGES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(_cut(parts), _STORED).checkpoint()
+    total, words = shards.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    mean_words = max(1.0, words / max(1, total))
+    frequencies = shards.select("shard", F.inline("ranges")).groupBy("part").applyInArrow(_add_up, _PARTS)
+    texts = shards.select("shard", F.lit(-1).alias("part"), F.col("texts").alias("data"))
+    return texts.unionByName(frequencies).groupBy("shard").applyInArrow(windows, kinds)
 
 
 def packed_pieces(spark, folder: str) -> DataFrame:

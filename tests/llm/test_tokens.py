@@ -134,3 +134,12 @@ def test_a_window_stays_with_its_seed(spark):
     texts = [" ".join(a + b[:5]), " ".join(a[:30] + c), " ".join(a[10:30]), " ".join(c + b[:5]), "filler " * 3000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     assert packed_order(docs) == [0, 1, 2, 3, 4]
+
+
+def test_words_are_told_apart_by_their_ends(spark):
+    """Two made-up topics whose words all begin with the same eight letters."""
+    rng = random.Random(6)
+    topics = [[f"неразличимо{c}{i}" for i in range(80)] for c in "ab"]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(topics[i % 2], k=60))) for i in range(60)], "doc_id long, text string").coalesce(1)
+    kinds = [i % 2 for i in packed_order(docs)]
+    assert sum(a != b for a, b in zip(kinds, kinds[1:])) == 1
