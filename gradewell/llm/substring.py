@@ -12,8 +12,9 @@ owns it and is its source.
    documents and notes the source coordinates (document and word position).
 3. ``paths``: repeated edges meet again by document.  Edge and next edge belong to
    one unbranched path as long as their source coordinates advance in step, so
-   a passage of thousands of edges becomes one span.  Each further edge confirms
-   the span by one more independent 64-bit match at the expected coordinate.
+   a passage of thousands of edges becomes one span.  An edge out of step begins a
+   span of its own, which goes as well: one equal 64-bit hash is enough to remove
+   a window's words, and the texts themselves are not compared.
 4. The spans are joined to the texts, and the words that they cover go.
 """
 
