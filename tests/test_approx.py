@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duck
+from comparing import duck
 
 from gradewell.plans import labels as lj
 from gradewell.plans import text as tj

@@ -18,7 +18,7 @@ def test_text_features_have_no_python(spark, small_folder):
 
 
 def test_current_rows_combine_map_side(spark, small_folder):
-    plan = _plan(lj.current_essays(spark, small_folder))
+    plan = _plan(lj.read_current(spark, small_folder))
     assert "partial_max" in plan
 
 

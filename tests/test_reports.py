@@ -13,7 +13,7 @@ from gradewell.operators import generate, labels
 from gradewell.plans import models, network, reports
 from gradewell.plans.features import read_glove_matrix
 from gradewell.plans.labels import read_graded
-from conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from comparing import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 
 @pytest.mark.parametrize("scale", ["small_folder", "odd_folder"])
