@@ -37,6 +37,25 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@dataclass(frozen=True)
+class Tokens:
+    """The bytes that each id stands for."""
+
+    data: bytes
+    offsets: np.ndarray
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of the ids, ``step`` ids at a time, and where those of the ids before each bound end."""
+        data = np.frombuffer(self.data, np.uint8)
+        sizes = np.diff(self.offsets).astype(np.int32)[ids]
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        out = np.empty(ends[-1], np.uint8)
+        for at in range(0, len(ids), step):
+            part = slice(at, at + step)
+            out[ends[at] : ends[min(at + step, len(ids))]] = data[flat_index(self.offsets[ids[part]], sizes[part])]
+        return out, ends[bounds]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """What a byte-level BPE tokenizer file holds, as arrays."""
@@ -45,8 +64,7 @@ class Vocabulary:
     merge_ranks: np.ndarray  # in the order of merge_keys
     merged: np.ndarray  # id that the merge of each rank makes
     byte_ids: np.ndarray
-    token_bytes: bytes
-    token_offsets: np.ndarray
+    tokens: Tokens
     special: dict[str, int]
     class_starts: np.ndarray  # first code point of each run of one character class
     classes: np.ndarray
@@ -90,8 +108,8 @@ def load_vocabulary(path: str) -> Vocabulary:
     starts, classes = _character_classes()
     return Vocabulary(
         keys[order], order.astype(np.int64), np.array([vocab[a + b] for a, b in merges], dtype=np.int64),
-        np.array([vocab[c] for c in shown], dtype=np.int64), b"".join(listed),
-        np.concatenate([[0], np.cumsum([len(t) for t in listed])]), special, starts, classes,
+        np.array([vocab[c] for c in shown], dtype=np.int64),
+        Tokens(b"".join(listed), np.concatenate([[0], np.cumsum([len(t) for t in listed])])), special, starts, classes,
     )
 
 
@@ -109,7 +127,6 @@ class Encoder:
         points = np.repeat(vocabulary.classes, np.diff(np.append(vocabulary.class_starts, 0x110000)))
         self.point_classes = points
         self.byte_classes = np.concatenate([points[:128], np.full(128, OTHER, np.uint8)])
-        self.token_data = np.frombuffer(vocabulary.token_bytes, np.uint8)
         # One probe finds nearly every pair's rank; pairs that share a slot are searched.
         self.pair_bits = np.uint64(64 - 20)
         slots = self._pair_slot(vocabulary.merge_keys)
@@ -359,19 +376,13 @@ class Encoder:
             totals = np.concatenate([[0], np.cumsum(counts)])
             yield a, ids[keep], np.diff(totals[np.searchsorted(cuts, bounds)])
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bytes of the ids, one after the other, and how many each has."""
-        begins = self.v.token_offsets[ids]
-        sizes = self.v.token_offsets[ids + 1] - begins
-        return self.token_data[flat_index(begins, sizes)], sizes
-
 
 _encoders: dict[tuple[int, int], Encoder] = {}
 
 
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
     """This process's encoder for a vocabulary, so that kept pieces serve later tasks."""
-    key = len(vocabulary.merge_keys), hash(vocabulary.token_bytes)
+    key = len(vocabulary.merge_keys), hash(vocabulary.tokens.data)
     if key not in _encoders:
         _encoders.clear()
         _encoders[key] = Encoder(vocabulary)

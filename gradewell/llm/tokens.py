@@ -9,9 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradewell.llm.bpe import default_tokenizer, encoder_for, load_vocabulary
+from gradewell.llm.bpe import Tokens, default_tokenizer, encoder_for, load_vocabulary
+from gradewell.llm.wordhash import row_slices
 from gradewell.session import ship_package
 
+#: Ids decoded at once, about a megabyte of text.
+DECODED_IDS = 1 << 18
+
 
 def _others(df: DataFrame, *used: str) -> tuple[list[str], str]:
     """The columns that an operator hands on, and their DDL."""
@@ -43,29 +47,34 @@ def encode_texts(docs: DataFrame, text_col: str = "text", tokenizer: str | None
     return kept.mapInArrow(run, "ids array<int>" + ddl)
 
 
+def decode_column(tokens: Tokens, column: pa.Array, limit: int = DECODED_IDS) -> Iterator[tuple[int, pa.Array]]:
+    """(first row, texts) for slices of an id-list column of at most ``limit`` ids each, or of one longer row."""
+    counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    ids = column.flatten().to_numpy(zero_copy_only=False)
+    for a, b in row_slices(bounds, limit):
+        data, offsets = tokens.decode(ids[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], limit)
+        raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), b - a, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        try:
+            yield a, raw.cast(pa.string())
+        except pa.ArrowInvalid:
+            yield a, pa.array([x.decode("utf-8", "replace") for x in raw.to_pylist()], pa.string())
+
+
 def decode_ids(encoded: DataFrame, ids_col: str = "ids", tokenizer: str | None = None) -> DataFrame:
     """Add ``decoded``, the text of ``ids_col`` (null or no ids: empty), in place of a column of that name.
 
     Bytes that are no UTF-8, as a cut between tokens can leave, become U+FFFD.
     """
     ship_package(encoded.sparkSession)
-    vocabulary = load_vocabulary(tokenizer or default_tokenizer())
+    tokens = load_vocabulary(tokenizer or default_tokenizer()).tokens
     names, ddl = _others(encoded, "decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(vocabulary)
         for batch in batches:
-            column = batch[ids_col]
-            counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            data, sizes = encoder.decode(column.flatten().to_numpy(zero_copy_only=False))
-            totals = np.concatenate([[0], np.cumsum(sizes)])
-            offsets = totals[np.concatenate([[0], np.cumsum(counts)])]
-            raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-            try:
-                text = raw.cast(pa.string())
-            except pa.ArrowInvalid:
-                text = pa.array([b.decode("utf-8", "replace") for b in raw.to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([text, *(batch[n] for n in names)], names=["decoded", *names])
+            for first, text in decode_column(tokens, batch[ids_col]):
+                rows = batch.slice(first, len(text))
+                yield pa.RecordBatch.from_arrays([text, *(rows[n] for n in names)], names=["decoded", *names])
 
     return encoded.mapInArrow(run, "decoded string" + ddl)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from gradewell.llm.bpe import Encoder, default_tokenizer, load_vocabulary
 from gradewell.llm.packing import pack_documents, packed_pieces
-from gradewell.llm.tokens import decode_ids, encode_texts, token_digests
+from gradewell.llm.tokens import decode_column, decode_ids, encode_texts, token_digests
 
 
 @pytest.fixture(scope="module")
@@ -143,3 +144,18 @@ def test_words_are_told_apart_by_their_ends(spark):
     docs = spark.createDataFrame([(i, " ".join(rng.choices(topics[i % 2], k=60))) for i in range(60)], "doc_id long, text string").coalesce(1)
     kinds = [i % 2 for i in packed_order(docs)]
     assert sum(a != b for a, b in zip(kinds, kinds[1:])) == 1
+
+
+def test_decoding_a_large_batch_stays_small():
+    """20 MB of one made-up sentence in 4,000 rows, then the same as a single row."""
+    tokens = load_vocabulary(default_tokenizer()).tokens
+    sentence = next(iter(ids_of(Encoder(load_vocabulary(default_tokenizer())), ["one small sentence, again and again. " * 140])))
+    many = pa.ListArray.from_arrays(np.arange(4001, dtype=np.int32) * len(sentence), pa.array(np.tile(np.array(sentence, np.int32), 4000)))
+    one = pa.ListArray.from_arrays(np.array([0, len(many.values)], np.int32), many.values)
+    for column, share in ((many, 0.75), (one, 4)):
+        tracemalloc.start()
+        size = sum(text.nbytes for _, text in decode_column(tokens, column))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert size > 20_000_000
+        assert peak < share * size + 30_000_000
