@@ -119,14 +119,74 @@ def flat_index(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-class Encoder:
-    """Encodes texts with a vocabulary; keeps the pieces that it has merged."""
+class Splitter:
+    """Cuts texts into the pieces that merges never cross."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
         points = np.repeat(vocabulary.classes, np.diff(np.append(vocabulary.class_starts, 0x110000)))
         self.point_classes = points
         self.byte_classes = np.concatenate([points[:128], np.full(128, OTHER, np.uint8)])
+
+    def kinds(self, data: np.ndarray) -> np.ndarray:
+        """The class of the character that each byte belongs to."""
+        kind = self.byte_classes[data]
+        leads = np.flatnonzero(data >= 0xC0)
+        if len(leads):
+            lead = data[leads].astype(np.int32)
+            wide = 1 + (lead >= 0xE0) + (lead >= 0xF0)
+            point = np.where(wide == 1, lead & 0x1F, np.where(wide == 2, lead & 0x0F, lead & 0x07))
+            for k in (1, 2, 3):
+                use = np.flatnonzero(wide >= k)
+                point[use] = (point[use] << 6) | (data[leads[use] + k] & 0x3F)
+            of = self.point_classes[point]
+            kind[leads] = of
+            for k in (1, 2, 3):
+                use = np.flatnonzero(wide >= k)
+                kind[leads[use] + k] = of[use]
+        return kind
+
+    def pieces(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where the pieces of texts start; ``bounds`` are the texts' ends and starts.
+
+        Pieces are runs of letters, of numbers or of other characters, each with
+        one space before it if there is one; English contractions; and the white
+        space left.
+        """
+        kind = self.kinds(data)
+        n = len(data)
+        begins = np.ones(n + 1, dtype=bool)
+        np.not_equal(kind[1:], kind[:-1], out=begins[1:n])
+        text_start = np.zeros(n + 1, dtype=bool)
+        text_start[bounds] = True
+        begins |= text_start
+        # The last white space before a word goes with it if it is a plain space, and stands alone otherwise.
+        word = np.flatnonzero(begins[1:n] & (kind[1:] != SPACE) & (kind[:-1] == SPACE) & ~text_start[1:n]) + 1
+        last = word - 1
+        for _ in range(2):
+            last -= (data[last] & 0xC0) == 0x80
+        begins[last] = True
+        begins[word] = data[word - 1] != 32
+        mark = np.flatnonzero((data == 39) & begins[:n])
+        mark = mark[(mark + 1 < n)]
+        mark = mark[~text_start[mark + 1] & ~((data[mark] == 39) & (kind[mark + 1] != LETTER))]
+        if len(mark):
+            padded = np.append(data, [0, 0])
+            one, two = padded[mark + 1], padded[mark + 2]
+            two = np.where(text_start[np.minimum(mark + 2, n)], 0, two)
+            short = np.isin(one, np.frombuffer(b"stmd", np.uint8))
+            long = ((one == 114) & (two == 101)) | ((one == 118) & (two == 101)) | ((one == 108) & (two == 108))
+            begins[mark[short | long] + 1] = False
+            begins[mark[short] + 2] = True
+            begins[mark[long] + 3] = True
+        return np.flatnonzero(begins[:n])
+
+
+class Encoder(Splitter):
+    """Encodes texts with a vocabulary; keeps the pieces that it has merged."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__(vocabulary)
         # One probe finds nearly every pair's rank; pairs that share a slot are searched.
         self.pair_bits = np.uint64(64 - 20)
         slots = self._pair_slot(vocabulary.merge_keys)
@@ -268,54 +328,6 @@ class Encoder:
             out[flat_index(begins[take], counts[take])] = ids
         return out, counts
 
-    def pieces(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Where the pieces of texts start; ``bounds`` are the texts' ends and starts.
-
-        Pieces are runs of letters, of numbers or of other characters, each with
-        one space before it if there is one; English contractions; and the white
-        space left.
-        """
-        kind = self.byte_classes[data]
-        leads = np.flatnonzero(data >= 0xC0)
-        if len(leads):
-            lead = data[leads].astype(np.int32)
-            wide = 1 + (lead >= 0xE0) + (lead >= 0xF0)
-            point = np.where(wide == 1, lead & 0x1F, np.where(wide == 2, lead & 0x0F, lead & 0x07))
-            for k in (1, 2, 3):
-                use = np.flatnonzero(wide >= k)
-                point[use] = (point[use] << 6) | (data[leads[use] + k] & 0x3F)
-            of = self.point_classes[point]
-            kind[leads] = of
-            for k in (1, 2, 3):
-                use = np.flatnonzero(wide >= k)
-                kind[leads[use] + k] = of[use]
-        n = len(data)
-        begins = np.ones(n + 1, dtype=bool)
-        np.not_equal(kind[1:], kind[:-1], out=begins[1:n])
-        text_start = np.zeros(n + 1, dtype=bool)
-        text_start[bounds] = True
-        begins |= text_start
-        # The last white space before a word goes with it if it is a plain space, and stands alone otherwise.
-        word = np.flatnonzero(begins[1:n] & (kind[1:] != SPACE) & (kind[:-1] == SPACE) & ~text_start[1:n]) + 1
-        last = word - 1
-        for _ in range(2):
-            last -= (data[last] & 0xC0) == 0x80
-        begins[last] = True
-        begins[word] = data[word - 1] != 32
-        mark = np.flatnonzero((data == 39) & begins[:n])
-        mark = mark[(mark + 1 < n)]
-        mark = mark[~text_start[mark + 1] & ~((data[mark] == 39) & (kind[mark + 1] != LETTER))]
-        if len(mark):
-            padded = np.append(data, [0, 0])
-            one, two = padded[mark + 1], padded[mark + 2]
-            two = np.where(text_start[np.minimum(mark + 2, n)], 0, two)
-            short = np.isin(one, np.frombuffer(b"stmd", np.uint8))
-            long = ((one == 114) & (two == 101)) | ((one == 118) & (two == 101)) | ((one == 108) & (two == 108))
-            begins[mark[short | long] + 1] = False
-            begins[mark[short] + 2] = True
-            begins[mark[long] + 3] = True
-        return np.flatnonzero(begins[:n])
-
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts between ``bounds`` (from 0 to the data's end), and their number by text."""
         if not len(data):
