@@ -26,11 +26,6 @@ def current_essays(essays: DataFrame, key: str = "essay_id", version: str = "rec
     return latest.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in essays.columns])
 
 
-def upsert_essays(current: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Current rows after further deliveries: new essays added, newer rows replacing older ones whole."""
-    return current_essays(current.unionByName(deliveries.select(current.columns)))
-
-
 def drop_unscored(current: DataFrame, score: str = "domain1_score") -> DataFrame:
     """Current essays that carry a grade."""
     return current.filter(F.col(score).isNotNull())

@@ -7,14 +7,16 @@ over the same tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
+import hashlib
 import os
 
+from pyspark.sql import DataFrame, SparkSession
+
 from gradewell.operators import explore, labels
 from gradewell.session import checkpoint_root
+from gradewell.sources.merged import MergedTable
 from gradewell.sources.stages import stored_stage
-from gradewell.sources.tables import Tables
+from gradewell.sources.tables import ESSAY_SCHEMA, Tables
 
 # Latest delivery per essay: the building block of the oracle SQL below.
 CURRENT_ESSAYS_SQL = """
@@ -73,9 +75,22 @@ def read_labels(spark: SparkSession, folder: str, fraction: float = 0.7, seed: i
 
 
 def current_essays(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored table of current essays: one row per essay, the newest delivery winning whole."""
-    inputs = [os.path.join(folder, "essay_texts.parquet")]
-    return stored_stage(spark, "current_essays", lambda: read_current(spark, folder), {"version": 1}, inputs)
+    """The stored table of current essays: one row per essay, the newest delivery winning whole.
+
+    Files added to the corpus since the last call are merged into it; files
+    merged before are not read again.
+    """
+    return current_essays_table(spark, os.path.join(folder, "essay_texts.parquet")).refresh()
+
+
+def current_essays_table(spark: SparkSession, source: str) -> MergedTable:
+    """The stored current rows of the delivery files at ``source``."""
+
+    def read(paths: list[str]) -> DataFrame:
+        return spark.read.schema(ESSAY_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
+
+    root = f"{checkpoint_root(spark).rstrip('/')}/merged/essays/{hashlib.sha256(source.encode()).hexdigest()[:24]}"
+    return MergedTable(spark, root, source, read, labels.current_essays, "essay_id", "received_at")
 
 
 def drop_unscored(spark: SparkSession, folder: str) -> DataFrame:

@@ -329,7 +329,9 @@ def open_log(spark: SparkSession, folder: str, log_root: str) -> tuple[Experimen
     """The stored log and its rows; a new one starts from the distinct rows of ``model_runs``."""
     log = ExperimentLog(spark, log_root)
     current = log.read()
-    return log, current if current is not None else log.write(modellog.read_log(Tables(spark, folder).model_runs))
+    if current is None:
+        current = log.update(lambda other: modellog.read_log(Tables(spark, folder).model_runs) if other is None else other)
+    return log, current
 
 
 def run_experiments(
@@ -353,7 +355,7 @@ def run_experiments(
         else:
             raise ValueError(f"unknown stage {stage!r}")
         if results.limit(1).count() > 0:
-            current = log.write(modellog.merge(current, results))
+            current = log.update(lambda logged: modellog.merge(logged, results))
     return current
 
 
@@ -364,10 +366,14 @@ def resume_experiments(spark: SparkSession, folder: str) -> DataFrame:
     return run_experiments(spark, folder, root)
 
 
-def update_model_log(batch: DataFrame, model_runs: DataFrame, out_path: str | None = None) -> DataFrame:
-    """Merge a results batch into the log: logged rows kept, unseen names appended, source tagged."""
-    merged = modellog.merge_with_source(modellog.read_log(model_runs), batch)
-    if out_path:
-        merged.coalesce(1).write.mode("overwrite").parquet(out_path)
-        return batch.sparkSession.read.parquet(out_path)
-    return merged
+def update_model_log(batch: DataFrame, model_runs: DataFrame, log_root: str | None = None) -> DataFrame:
+    """Merge a results batch into the log: logged rows kept, unseen names appended, source tagged.
+
+    With ``log_root`` the merged log is stored there; what other jobs logged at
+    that place meanwhile is kept.
+    """
+    if log_root is None:
+        return modellog.merge_with_source(modellog.read_log(model_runs), batch)
+    return ExperimentLog(batch.sparkSession, log_root).update(
+        lambda logged: modellog.merge_with_source(modellog.read_log(model_runs if logged is None else logged), batch)
+    )

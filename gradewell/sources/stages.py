@@ -31,6 +31,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def input_signature(spark: SparkSession, paths: list[str]) -> list:
     """(path, total bytes, newest modification time) of each input file or folder."""
     out = []

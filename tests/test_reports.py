@@ -88,16 +88,6 @@ def test_saved_reports_are_read_back_without_refitting(spark, small_folder, monk
     assert {r[2] for r in first if r[0] == "curve"} == set(range(50))
 
 
-def test_later_deliveries_replace_current_rows(spark):
-    # Made-up deliveries for the test.
-    schema = "essay_id long, essay string, received_at int"
-    now = spark.createDataFrame([(1, "a", 5), (2, "b", 5)], schema)
-    later = spark.createDataFrame([(1, None, 6), (2, "old", 4), (3, "c", 1)], schema)
-    merged = labels.upsert_essays(now, later)
-    assert sorted(tuple(r) for r in merged.collect()) == [(1, None, 6), (2, "b", 5), (3, "c", 1)]
-    assert sorted(map(tuple, labels.upsert_essays(merged, later).collect())) == sorted(map(tuple, merged.collect()))
-
-
 def test_generated_essays_ignore_the_order_of_model_rows(spark):
     # Made-up texts for the test.
     model = generate.char_model(spark.createDataFrame([("the cat sat on the mat",), ("abc",), ("",), (None,)], "essay string"))
