@@ -1,9 +1,7 @@
-"""Document vectors from word-vector tables, nearest words, and learned vectors.
+"""Vectors of single tokens, and nearest words.
 
 Token occurrences are counted per (essay, token) before any vector is
-joined, so a vector is attached once per distinct token of an essay and
-multiplied by its count.  Sums per dimension are ordinary aggregates with
-map-side combining.
+joined, so a vector is attached once per distinct token of an essay.
 """
 
 from __future__ import annotations
@@ -38,35 +36,6 @@ def lookup_embeddings(counts: DataFrame, vectors: DataFrame, width: int) -> Data
     )
 
 
-def _sum_vectors(weighted: DataFrame, width: int, weight: str = "n") -> DataFrame:
-    sums = [F.sum(F.col(weight) * F.col("vector")[i].cast("double")).alias(f"_s{i}") for i in range(width)]
-    agg = weighted.groupBy("essay_id").agg(*sums)
-    return agg.select("essay_id", F.array(*[F.col(f"_s{i}") for i in range(width)]).alias("vector"))
-
-
-def sum_document_vectors(essays: DataFrame, counts: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
-    """Per essay of ``essays``: sum of n times the vector of each known token; zeros otherwise."""
-    table = vectors.select(F.col("word").alias("token"), F.col("vector"))
-    matched = lookup_join(counts, table, "token", "inner", salt_by=F.xxhash64("essay_id"))
-    sums = _sum_vectors(matched, width)
-    return essays.select("essay_id").join(sums, "essay_id", "left").select(
-        "essay_id", F.coalesce(F.col("vector"), zero_vector(width)).alias("vector")
-    )
-
-
-def mean_document_vectors(essays: DataFrame, counts: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
-    """Per essay: sum of known token vectors divided by the count of all its tokens."""
-    totals = counts.groupBy("essay_id").agg(F.sum("n").alias("_t"))
-    summed = sum_document_vectors(essays, counts, vectors, width)
-    joined = summed.join(totals, "essay_id", "left")
-    return joined.select(
-        "essay_id",
-        F.when(F.coalesce(F.col("_t"), F.lit(0)) == 0, zero_vector(width))
-        .otherwise(F.transform("vector", lambda v: v / F.col("_t")))
-        .alias("vector"),
-    )
-
-
 def find_synonyms(vectors: DataFrame, word: str, k: int = 5) -> DataFrame:
     """The ``k`` words whose vectors have the highest cosine similarity to ``word``'s.
 

@@ -23,6 +23,11 @@ def normalized_token_arrays(essays: DataFrame, text_col: str = "essay", shrink:
     return essays.select("essay_id", tx.normalize_tokens(tx.tokenize(text)).alias("tokens"))
 
 
+def with_token_arrays(essays: DataFrame, text_col: str = "essay") -> DataFrame:
+    """Replace each row's text by ``tokens``, tokenised and normalised; null text gives []."""
+    return essays.withColumn("tokens", tx.normalize_tokens(tx.tokenize(tx.shrink_whitespace(F.col(text_col))))).drop(text_col)
+
+
 def explode_tokens(arrays: DataFrame) -> DataFrame:
     """Long form (essay_id, pos, token); essays without tokens are kept with null pos/token."""
     return arrays.select("essay_id", F.posexplode_outer("tokens").alias("pos", "token"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewell.functions import text as tx
-from gradewell.operators import embeddings, spelling, tokens
+from gradewell.operators import documents, embeddings, spelling, tokens
 from gradewell.plans.labels import read_labels
 from gradewell.plans.text import (
     CORRECTED_CORPUS_SQL,
@@ -48,23 +48,31 @@ def lookup_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.lookup_embeddings(counts, t.word_vectors, width)
 
 
-def sum_document_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Per corrected essay: the sum of its lemmatised tokens' vectors, stop words kept."""
+def pretrained_sums(spark: SparkSession, folder: str, corpus: DataFrame) -> DataFrame:
+    """Rows of the corpus with ``vector``, the summed pretrained vectors of their lemmatised tokens, in place of the text."""
     t = Tables(spark, folder)
     width = embeddings.vector_width(t.word_vectors)
-    corpus = read_corrected_corpus(spark, folder)
-    counts = _lemmatized_counts(spark, folder, corpus)
-    return embeddings.sum_document_vectors(corpus, counts, t.word_vectors, width)
+    rows = tokens.with_token_arrays(corpus)
+    return documents.document_sums(rows, documents.token_table(t.word_vectors, t.lemma_forms), width).drop("n_tokens")
+
+
+def prepared_means(spark: SparkSession, folder: str, corpus: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Rows of the corpus with ``vector``, the mean vector over their prepared tokens, in place of the text."""
+    t = Tables(spark, folder)
+    table = documents.token_table(vectors, t.lemma_forms, t.stop_words)
+    rows = tokens.with_token_arrays(corpus)
+    return documents.document_means(documents.document_sums(rows, table, embeddings.vector_width(vectors)))
+
+
+def sum_document_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per corrected essay: the sum of its lemmatised tokens' vectors, stop words kept."""
+    return pretrained_sums(spark, folder, read_corrected_corpus(spark, folder).select("essay_id", "essay"))
 
 
 def mean_document_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Per corrected essay: the mean vector over all its prepared tokens (stop words removed)."""
-    t = Tables(spark, folder)
-    width = embeddings.vector_width(t.word_vectors)
-    corpus = read_corrected_corpus(spark, folder)
-    long = tokens.prepared_long(corpus, t.lemma_forms, t.stop_words)
-    counts = embeddings.token_counts(long.filter(~F.col("is_stop")))
-    return embeddings.mean_document_vectors(corpus, counts, t.word_vectors, width)
+    corpus = read_corrected_corpus(spark, folder).select("essay_id", "essay")
+    return prepared_means(spark, folder, corpus, Tables(spark, folder).word_vectors)
 
 
 def expand_vector(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,21 +161,15 @@ FROM cc LEFT JOIN a USING (essay_id) CROSS JOIN w
 """
 
 
-def feature_rows(corpus: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(essay_id, features): prompt and ten counts as doubles, then the document vector."""
+def feature_rows(vectors: DataFrame) -> DataFrame:
+    """(essay_id, essay_set, features): prompt and ten counts as doubles, then the document vector of the same row."""
     counts = F.array(*[F.col(c).cast("double") for c in COUNT_NAMES])
-    return corpus.join(vectors, "essay_id").select(
-        "essay_id", "essay_set", F.concat(counts, F.col("vector").cast("array<double>")).alias("features")
-    )
+    return vectors.select("essay_id", "essay_set", F.concat(counts, "vector").alias("features"))
 
 
 def embed_essays(spark: SparkSession, folder: str, corpus: DataFrame) -> DataFrame:
     """Feature rows of already corrected essays, with summed pretrained vectors."""
-    t = Tables(spark, folder)
-    width = embeddings.vector_width(t.word_vectors)
-    counts = _lemmatized_counts(spark, folder, corpus)
-    vecs = embeddings.sum_document_vectors(corpus, counts, t.word_vectors, width)
-    return feature_rows(corpus, vecs)
+    return feature_rows(pretrained_sums(spark, folder, corpus))
 
 
 def glove_inputs(folder: str) -> list[str]:
