@@ -11,31 +11,13 @@ are then rewritten with a per-essay map of fixes.
 
 from __future__ import annotations
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions import text as tx
 from gradewell.operators.joins import lookup_join, salted_join
-
-def load_rules(rules: DataFrame) -> Column:
-    """All correction rules in ascending rule name, as one array that a query attaches to its rows.
-
-    It is a scalar subquery: make it a column before ``rule_hits`` or
-    ``apply_rules`` fold over it.
-    """
-    entry = F.struct("rule", "pattern", "replacement")
-    return rules.filter(F.length("pattern") > 0).agg(F.array_sort(F.collect_list(entry))).scalar()
-
-
-def rule_hits(text: Column, rules: Column) -> Column:
-    """Sum over rules of the non-overlapping occurrences of each pattern."""
-    safe = F.coalesce(text, F.lit(""))
-    return F.aggregate(rules, F.lit(0), lambda total, r: total + tx.count_literal(safe, r["pattern"]))
-
-
-def apply_rules(text: Column, rules: Column) -> Column:
-    """Each rule in turn replaces every non-overlapping occurrence of its pattern."""
-    return F.aggregate(rules, text, lambda out, r: F.replace(out, r["pattern"], r["replacement"]))
+from gradewell.operators.rules import apply_rules
 
 
 def word_occurrences(essays: DataFrame, text_col: str = "essay") -> DataFrame:
@@ -43,14 +25,11 @@ def word_occurrences(essays: DataFrame, text_col: str = "essay") -> DataFrame:
     return essays.select("essay_id", F.explode(tx.spelling_words(F.col(text_col))).alias("word"))
 
 
-def count_errors(essays: DataFrame, lexicon: DataFrame, rules: Column) -> DataFrame:
+def count_errors(essays: DataFrame, lexicon: DataFrame, rules: list[Broadcast]) -> DataFrame:
     """nb_orth_error per essay: unknown-word occurrences plus correction-rule hits."""
-    per_essay = unknown_word_counts(essays, lexicon).withColumnRenamed("n_unknown", "_unknown")
-    ruled = essays.select("essay_id", "essay", rules.alias("_rules"))
-    base = ruled.select("essay_id", rule_hits(F.col("essay"), F.col("_rules")).alias("_hits"))
-    return base.join(per_essay, "essay_id", "left").select(
-        "essay_id",
-        (F.col("_hits") + F.coalesce(F.col("_unknown"), F.lit(0))).cast("int").alias("nb_orth_error"),
+    ruled = apply_rules(essays.select("essay_id", "essay"), rules).select("essay_id", "hits")
+    return ruled.join(unknown_word_counts(essays, lexicon), "essay_id", "left").select(
+        "essay_id", (F.col("hits") + F.coalesce(F.col("n_unknown"), F.lit(0))).cast("int").alias("nb_orth_error")
     )
 
 
@@ -142,12 +121,11 @@ def correct_words(essays: DataFrame, lexicon: DataFrame, text_col: str = "essay"
 
 
 def correct_text(
-    essays: DataFrame, lexicon: DataFrame, rules: Column, max_distance: int = 2
+    essays: DataFrame, lexicon: DataFrame, rules: list[Broadcast], max_distance: int = 2
 ) -> DataFrame:
     """Apply the literal rules, then the lexicon corrections, to column ``essay``."""
-    attached = essays.withColumn("_rules", rules)
-    ruled = attached.withColumn("essay", apply_rules(F.col("essay"), F.col("_rules"))).drop("_rules")
-    return correct_words(ruled, lexicon, "essay", max_distance)
+    ruled = apply_rules(essays, rules).drop("hits", "essay").withColumnRenamed("ruled", "essay")
+    return correct_words(ruled.select(essays.columns), lexicon, "essay", max_distance)
 
 
 def unknown_word_counts(essays: DataFrame, lexicon: DataFrame, text_col: str = "essay") -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewell.functions import text as tx
-from gradewell.operators import documents, embeddings, spelling, tokens
+from gradewell.operators import documents, embeddings, tokens
+from gradewell.operators.rules import load_rules
 from gradewell.plans.labels import read_labels
 from gradewell.plans.text import (
     CORRECTED_CORPUS_SQL,
@@ -217,7 +218,7 @@ def export_training_sets(spark: SparkSession, folder: str, out_path: str | None
 def corrected_pending(spark: SparkSession, folder: str, pending: DataFrame | None = None) -> DataFrame:
     """Pending essays run through the same counting and correction as the training corpus."""
     t = Tables(spark, folder)
-    rules = spelling.load_rules(t.correction_rules)
+    rules = load_rules(t.correction_rules)
     pending = (pending if pending is not None else t.pending_essays).select(
         "essay_id", "essay_set", F.lit(None).cast("int").alias("domain1_score"), "essay"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gradewell.functions import text as tx
 from gradewell.operators import explore, labels, spelling, tokens
+from gradewell.operators.rules import apply_rules, load_rules
 from gradewell.plans.labels import CURRENT_ESSAYS_SQL, GRADED_SQL, PREPARE_LABELS_SQL, read_current, read_labels
 from gradewell.session import checkpoint_root
 from gradewell.sources.stages import stored_stage
@@ -159,7 +160,7 @@ REMOVE_STOPWORDS_SQL = _without_stopwords_sql(DUCK_CURRENT_TEXT)
 def count_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Unknown-word occurrences plus correction-rule hits in every current essay's raw text."""
     t = Tables(spark, folder)
-    rules = spelling.load_rules(t.correction_rules)
+    rules = load_rules(t.correction_rules)
     return spelling.count_errors(read_current(spark, folder, TEXT_COLUMNS).select("essay_id", "essay"), t.lexicon, rules)
 
 
@@ -184,7 +185,7 @@ COUNT_ERRORS_SQL = _count_errors_sql(CURRENT_ESSAYS_SQL)
 def correct_text(spark: SparkSession, folder: str) -> DataFrame:
     """Literal rules, then nearest-lexicon-word corrections, on every current essay."""
     t = Tables(spark, folder)
-    rules = spelling.load_rules(t.correction_rules)
+    rules = load_rules(t.correction_rules)
     return spelling.correct_text(read_current(spark, folder, TEXT_COLUMNS).select("essay_id", "essay"), t.lexicon, rules)
 
 
@@ -279,23 +280,21 @@ CORRECTED_COLUMNS = [
 def build_corrected_corpus(graded: DataFrame, lexicon: DataFrame, rules, max_distance: int = 2) -> DataFrame:
     """Counts and error count on the raw text; essay = strip(blank(correct(raw)))."""
     raw = graded.select("essay_id", "essay_set", "domain1_score", "essay")
-    counted = raw.withColumn("_rules", rules).select(
-        *raw.columns,
-        *[c.alias(n) for n, c in tx.count_feature_columns(F.col("essay")).items()],
-        spelling.rule_hits(F.col("essay"), F.col("_rules")).alias("_hits"),
-        spelling.apply_rules(F.col("essay"), F.col("_rules")).alias("_ruled"),
-    )
+    # The rules are applied once; the counts, the fix maps and the final texts all read the result.
+    checkpoint_root(graded.sparkSession)
+    counts = [c.alias(n) for n, c in tx.count_feature_columns(F.col("essay")).items()]
+    counted = apply_rules(raw, rules).select("essay_id", "essay_set", "domain1_score", *counts, "hits", "ruled").checkpoint()
     unknown = spelling.unknown_word_counts(raw, lexicon)
-    maps = spelling.fix_maps(counted.select("essay_id", F.col("_ruled").alias("essay")), lexicon, "essay", max_distance)
+    maps = spelling.fix_maps(counted.select("essay_id", F.col("ruled").alias("essay")), lexicon, "essay", max_distance)
     joined = counted.join(unknown, "essay_id", "left").join(maps, "essay_id", "left")
-    corrected = spelling.apply_fix_map(F.col("_ruled"), F.col("fixes"))
+    corrected = spelling.apply_fix_map(F.col("ruled"), F.col("fixes"))
     return joined.select(
         "essay_id",
         "essay_set",
         "domain1_score",
         tx.strip_placeholders(tx.blank_brackets(corrected)).alias("essay"),
         *tx.COUNT_FEATURES,
-        (F.col("_hits") + F.coalesce(F.col("n_unknown"), F.lit(0))).cast("int").alias("nb_orth_error"),
+        (F.col("hits") + F.coalesce(F.col("n_unknown"), F.lit(0))).cast("int").alias("nb_orth_error"),
     )
 
 
@@ -304,7 +303,7 @@ def read_corrected_corpus(spark: SparkSession, folder: str, max_distance: int =
     t = Tables(spark, folder)
 
     def build():
-        rules = spelling.load_rules(t.correction_rules)
+        rules = load_rules(t.correction_rules)
         raw = t.essay_texts.select("essay_id", "essay_set", "domain1_score", "essay", "received_at")
         # The counts, the unknown words and the fix maps each read the graded
         # rows; a checkpoint merges the deliveries once instead of per branch.

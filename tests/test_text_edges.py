@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime
+import random
 
 from pyspark.sql import functions as F
 
 from gradewell.functions import text as tx
 from gradewell.operators import labels, spelling
+from gradewell.operators.rules import RuleIndex, apply_rules, load_rules
 
 
 def _one(spark, values, expr):
@@ -54,10 +56,29 @@ def test_tokenize_and_normalize(spark):
 def test_literal_rules_count_and_apply(spark):
     # Made-up rules for the test: a regex metacharacter and an overlapping pattern.
     rows = [("b_double", "  ", " "), ("a_dot", "a.", "A"), ("c_empty", "", "x")]
-    rules = spelling.load_rules(spark.createDataFrame(rows, "rule string, pattern string, replacement string"))
-    texts = spark.createDataFrame([(1, "a.a.xa"), (2, "   "), (3, "ab"), (4, None)], "i int, s string").withColumn("r", rules)
-    got = texts.select("i", spelling.rule_hits(F.col("s"), F.col("r")), spelling.apply_rules(F.col("s"), F.col("r")))
+    table = spark.createDataFrame(rows, "rule string, pattern string, replacement string")
+    texts = spark.createDataFrame([(1, "a.a.xa"), (2, "   "), (3, "ab"), (4, None)], "i int, essay string")
+    got = apply_rules(texts, load_rules(table)).select("i", "hits", "ruled")
     assert sorted(tuple(r) for r in got.collect()) == [(1, 2, "AAxa"), (2, 1, "  "), (3, 0, "ab"), (4, 0, None)]
+    # One rule for each pass gives the same.
+    assert sorted(apply_rules(texts, load_rules(table, 0)).collect()) == sorted(apply_rules(texts, load_rules(table)).collect())
+
+
+def test_indexed_rules_equal_plain_replacement():
+    """Made-up rules over few letters, so that replacements often make patterns of later rules."""
+    rng = random.Random(2)
+
+    def made_up(least: int, most: int) -> str:
+        return "".join(rng.choices("ab é", k=rng.randint(least, most)))
+
+    rules = [(made_up(1, 5), made_up(0, 4)) for _ in range(60)]
+    texts = [made_up(0, 40) for _ in range(300)]
+    ruled = list(texts)
+    hits = RuleIndex(rules).apply(texts, ruled)
+    assert hits.tolist() == [sum(t.count(p) for p, _ in rules) for t in texts]
+    for pattern, replacement in rules:
+        texts = [t.replace(pattern, replacement) for t in texts]
+    assert ruled == texts
 
 
 def test_very_long_words_and_common_misspellings_are_corrected_quickly(spark):
