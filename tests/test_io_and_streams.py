@@ -97,3 +97,18 @@ def test_essay_files_keep_empty_texts(spark, tmp_path):
     for name, text in (("essay_1_set_2", "one\r\ntwo"), ("essay_3_set_4", "")):
         (tmp_path / f"{name}.txt").write_bytes(text.encode())
     assert sorted(tuple(r) for r in read_essay_files(spark, str(tmp_path)).collect()) == [(1, 2, "one\r\ntwo"), (3, 4, "")]
+
+
+def test_each_essay_file_gives_one_row(spark, tmp_path):
+    """Made-up essays: two folders hold files of the same name, with and without content."""
+    from gradewell.sources.exports import read_essay_files
+
+    for folder, text in (("a", "first"), ("b", "second"), ("c", "")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "essay_5_set_1.txt").write_text(text)
+    assert sorted(tuple(r) for r in read_essay_files(spark, str(tmp_path)).collect()) == [(5, 1, ""), (5, 1, "first"), (5, 1, "second")]
+
+
+def test_pair_text(spark, tmp_path):
+    (tmp_path / "pairs.txt").write_text("went go\n\nice creams ice cream\n")
+    assert sorted(tuple(r) for r in exports.read_pair_text(spark, str(tmp_path)).collect()) == [("ice", "creams ice cream"), ("went", "go")]
