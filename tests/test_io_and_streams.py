@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gradewell.operators import labels
 from gradewell.sources import exports
+from gradewell.sources.records import read_records
 from gradewell.sources.tables import ESSAY_SCHEMA
 from gradewell.streaming import corpus as sc
 
@@ -38,6 +39,24 @@ def test_tsv_round_trip(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
+def test_one_file_is_read_by_many_tasks(spark):
+    """Blocks of 300 bytes: their borders fall inside quotes, and some made-up essays fill whole blocks."""
+    texts = ['a "quoted" word', "two\nlines", "", None, "\n\n", "tab\tand\r\nbreak", '"', '"\n"', "é’\n" * 400, "x" * 900, "plain"]
+    rows = [(i, 1, texts[i % len(texts)], None, None, None, i, None, datetime.datetime(2026, 3, 1)) for i in range(33)]
+    df = spark.createDataFrame(rows, ESSAY_SCHEMA)
+    path = os.path.join(tempfile.mkdtemp(prefix="tsv-"), "out")
+    exports.write_essays_tsv(df.coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        back = exports.read_essays_tsv(spark, path)
+        assert read_records(spark, path, exports.TSV_CHARSET).rdd.getNumPartitions() > 8
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_vector_text_round_trip(spark):
     vecs = spark.createDataFrame([("a", [0.1, -2.5e-07, 3.0]), ("b", [0.0, 0.0, 0.0])], "word string, vector array<float>")
     path = os.path.join(tempfile.mkdtemp(prefix="vec-"), "v")
