@@ -40,14 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for stored stages and streaming checkpoints.
 
     Uses ``spark.checkpoint.dir`` as the cluster names it.  Only when the
-    setting is absent (a local session, as in tests) a fresh folder is made
-    and recorded in the session, so every later call agrees.
+    setting is absent in a local session, as in tests, a fresh folder is made
+    and recorded in the session, so every later call agrees.  A cluster needs
+    the setting, since its machines don't share their own folders.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.conf.get("gradewell.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="gradewell-ckpt-")
         spark.conf.set("gradewell.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
