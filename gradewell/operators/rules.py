@@ -66,12 +66,16 @@ class RuleIndex:
                 out |= dict.fromkeys(rules[code], of)
         return out
 
-    def apply(self, raw: list[str], ruled: list[str]) -> np.ndarray:
-        """Occurrences of all patterns in each ``raw`` text; each rule in turn changes ``ruled`` in place."""
+    def count(self, raw: list[str]) -> np.ndarray:
+        """Occurrences of all patterns in each text."""
         hits = np.zeros(len(raw), dtype=np.int64)
         for rule, rows in self.candidates(pa.array(raw, pa.string())).items():
             for row in rows.tolist():
                 hits[row] += raw[row].count(self.rules[rule][0])
+        return hits
+
+    def apply(self, ruled: list[str]) -> None:
+        """Let each rule in turn change the texts in place."""
         waiting: dict[int, set[int]] = defaultdict(set)
         queue: list[int] = []
 
@@ -82,7 +86,7 @@ class RuleIndex:
                         heapq.heappush(queue, rule)
                     waiting[rule].update(rows[of].tolist())
 
-        look_through(np.arange(len(raw)), -1)
+        look_through(np.arange(len(ruled)), -1)
         while queue:
             rule = heapq.heappop(queue)
             pattern, replacement = self.rules[rule]
@@ -91,7 +95,6 @@ class RuleIndex:
                 ruled[row] = ruled[row].replace(pattern, replacement)
             if changed:
                 look_through(np.array(changed), rule)
-        return hits
 
 
 def load_rules(rules: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[Broadcast]:
@@ -112,7 +115,8 @@ def _apply_block(index: Broadcast, text_col: str, others: list[str]):
         for batch in batches:
             known = batch[text_col].is_valid()
             ruled = batch["ruled"].fill_null("").to_pylist()
-            hits = index.value.apply(batch[text_col].fill_null("").to_pylist(), ruled)
+            hits = index.value.count(batch[text_col].fill_null("").to_pylist())
+            index.value.apply(ruled)
             texts = pa.array(ruled, pa.string(), mask=~known.to_numpy(zero_copy_only=False))
             total = pa.array((batch["hits"].to_numpy() + hits).astype(np.int32))
             yield pa.RecordBatch.from_arrays([total, texts, *(batch[c] for c in others)], names=["hits", "ruled", *others])
@@ -132,3 +136,16 @@ def apply_rules(essays: DataFrame, rules: list[Broadcast], text_col: str = "essa
     for index in rules:
         out = out.mapInArrow(_apply_block(index, text_col, others), kinds)
     return out.select(*others, "hits", "ruled")
+
+
+def count_hits(essays: DataFrame, rules: list[Broadcast], key: str = "essay_id", text_col: str = "essay") -> DataFrame:
+    """(key, hits): the occurrences of all patterns in each text, without changing it."""
+    ship_package(essays.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch[text_col].fill_null("").to_pylist()
+            hits = sum((index.value.count(texts) for index in rules), np.zeros(len(texts), np.int64))
+            yield pa.RecordBatch.from_arrays([batch[key], pa.array(hits.astype(np.int32))], names=[key, "hits"])
+
+    return essays.select(key, text_col).mapInArrow(run, f"`{key}` {essays.schema[key].dataType.simpleString()}, hits int")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gradewell.functions import text as tx
 from gradewell.operators.joins import lookup_join, salted_join
-from gradewell.operators.rules import apply_rules
+from gradewell.operators.rules import apply_rules, count_hits
 
 
 def word_occurrences(essays: DataFrame, text_col: str = "essay") -> DataFrame:
@@ -27,8 +27,7 @@ def word_occurrences(essays: DataFrame, text_col: str = "essay") -> DataFrame:
 
 def count_errors(essays: DataFrame, lexicon: DataFrame, rules: list[Broadcast]) -> DataFrame:
     """nb_orth_error per essay: unknown-word occurrences plus correction-rule hits."""
-    ruled = apply_rules(essays.select("essay_id", "essay"), rules).select("essay_id", "hits")
-    return ruled.join(unknown_word_counts(essays, lexicon), "essay_id", "left").select(
+    return count_hits(essays, rules).join(unknown_word_counts(essays, lexicon), "essay_id", "left").select(
         "essay_id", (F.col("hits") + F.coalesce(F.col("n_unknown"), F.lit(0))).cast("int").alias("nb_orth_error")
     )
 

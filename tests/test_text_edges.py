@@ -74,8 +74,8 @@ def test_indexed_rules_equal_plain_replacement():
     rules = [(made_up(1, 5), made_up(0, 4)) for _ in range(60)]
     texts = [made_up(0, 40) for _ in range(300)]
     ruled = list(texts)
-    hits = RuleIndex(rules).apply(texts, ruled)
-    assert hits.tolist() == [sum(t.count(p) for p, _ in rules) for t in texts]
+    RuleIndex(rules).apply(ruled)
+    assert RuleIndex(rules).count(texts).tolist() == [sum(t.count(p) for p, _ in rules) for t in texts]
     for pattern, replacement in rules:
         texts = [t.replace(pattern, replacement) for t in texts]
     assert ruled == texts
