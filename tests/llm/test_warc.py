@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 
 import pytest
 
-from gradewell.llm.warc import archived_pages, read_archive, warc_records, write_archive
+from gradewell.llm.warc import archived_pages, parse_records, read_archive, write_archive
 
 
 def expected(pages: dict[int, str | None], least: int = 0):
@@ -33,11 +34,20 @@ def test_odd_pages_and_records(spark, tmp_path):
     write_archive(pages, f"{tmp_path}/one")
     records = read_archive(spark, f"{tmp_path}/one")
     assert sorted(bytes(r.payload).decode() for r in records.collect()) == sorted([*(h or "" for h in html), "a", "a"])
-    raw = [bytes(r.record) for r in warc_records(records).collect()]
-    for r in raw:
-        head, _, rest = r.partition(b"\r\n\r\n")
-        size = int(head.rsplit(b"Content-Length: ", 1)[1])
-        assert head.startswith(b"WARC/1.1\r\n") and rest[size:] == b"\r\n\r\n"
+    kinds = []
+    for r in records.collect():
+        head, _, rest = bytes(r.record).partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        kinds.append(fields["WARC-Type"])
+        assert version == "WARC/1.1" and len(fields) == len(lines)
+        assert {"WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(fields)
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        assert (fields["WARC-Type"] == "revisit") == ("WARC-Profile" in fields) == ("WARC-Refers-To" in fields)
+        assert rest == (b"" if fields["WARC-Type"] == "revisit" else bytes(r.payload)) + b"\r\n\r\n"
+        assert int(fields["Content-Length"]) == len(rest) - 4
+    assert sorted(kinds) == ["response"] * 5 + ["revisit"] * 4  # both rows of the smallest id are responses
+    assert all(r.block == (b"" if "revisit" in r.header else r.payload) for r in parse_records(records).collect())
     assert spark.read.parquet(f"{tmp_path}/one/payloads").count() == len({h or "" for h in html})
     write_archive(pages.limit(0), f"{tmp_path}/none")
     assert read_archive(spark, f"{tmp_path}/none").count() == 0
@@ -49,3 +59,12 @@ def test_damaged_payloads_are_noticed(spark, tmp_path):
     spark.createDataFrame([("0" * 64, "WARC/1.1\r\n\r\n")], "digest string, header string").write.parquet(f"{tmp_path}/headers")
     with pytest.raises(Exception, match="damaged payload"):
         read_archive(spark, str(tmp_path)).collect()
+
+
+def test_cut_records_are_noticed(spark):
+    """Made-up records: one whole, one whose last bytes are missing."""
+    whole = b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    records = spark.createDataFrame([(1, bytearray(whole)), (2, None)], "block int, record binary")
+    assert [r.block for r in parse_records(records).collect()] == [b"abc", None]
+    with pytest.raises(Exception, match="not a whole WARC record"):
+        parse_records(spark.createDataFrame([(bytearray(whole[:-5]),)], "record binary")).collect()
