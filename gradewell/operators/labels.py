@@ -152,6 +152,22 @@ def split_hash(seed: int = 42, key: str = "essay_id"):
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
 
 
+def hash_positions(rows: DataFrame, group: str = "essay_set", seed: int = 42, bucket_bits: int = 12) -> DataFrame:
+    """Adds ``position``: the 1-based place of each row of a group in the order of (split hash, essay id).
+
+    The hash's top bits cut each group into balanced buckets, whose counts give
+    every bucket's offset; a window orders rows only inside a bucket.
+    """
+    hashed = rows.withColumn("_h", split_hash(seed)).withColumn("_hb", F.shiftright(F.col("_h"), 32 - bucket_bits))
+    before = Window.partitionBy(group).orderBy("_hb").rowsBetween(Window.unboundedPreceding, -1)
+    # At most 2**bucket_bits rows per group.
+    offsets = hashed.groupBy(group, "_hb").agg(F.count(F.lit(1)).alias("_cnt")).select(
+        group, "_hb", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off")
+    )
+    inside = F.row_number().over(Window.partitionBy(group, "_hb").orderBy("_h", "essay_id"))
+    return hashed.join(offsets, [group, "_hb"]).withColumn("position", F.col("_off") + inside).drop("_h", "_hb", "_off")
+
+
 def train_flags(
     graded: DataFrame, fraction: float = 0.7, seed: int = 42, bucket_bits: int = 12
 ) -> DataFrame:

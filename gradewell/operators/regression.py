@@ -49,6 +49,12 @@ def ridge_from_moments(m: Moments, alpha: float = 1.0) -> LinearModel:
     return LinearModel(weights=w, intercept=b)
 
 
+def mean_squared_error(model: LinearModel, m: Moments) -> float:
+    """Mean squared error of a linear model over the rows that ``m`` sums up, without reading them again."""
+    v = np.append(-model.weights, 1.0)
+    return float((v @ m.mean - model.intercept) ** 2 + max(v @ m.c @ v, 0.0) / m.n)
+
+
 def dot_column(features: Column, weights: np.ndarray, intercept: float) -> Column:
     """b + x.w as a built-in expression; the weights are a bounded literal array."""
     wlit = F.array(*[F.lit(float(v)) for v in weights])
