@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PROMPTS = list(range(1, 9))
+COPY_BLOCK = 4096
 
 
 def current_essays(essays: DataFrame, key: str = "essay_id", version: str = "received_at") -> DataFrame:
@@ -26,6 +27,31 @@ def current_essays(essays: DataFrame, key: str = "essay_id", version: str = "rec
     return latest.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in essays.columns])
 
 
+def left_out_deliveries(essays: DataFrame, key: str = "essay_id", version: str = "received_at", prompts: list[int] = PROMPTS) -> DataFrame:
+    """Every delivered row that no label is built on, unchanged, with the reason in ``outcome``.
+
+    The first reason that fits: ``superseded`` by a later delivery of the same
+    essay, ``repeat`` of a row with the same key and version (one copy counts),
+    ``unknown_prompt``, ``ungraded``.  A missing version is older than any other.
+    Equal rows are counted before they meet the others, so an essay delivered
+    many times is one row in the join.
+    """
+    columns = [F.col(f"`{c}`") for c in essays.columns]
+    copies = essays.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    latest = essays.groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_latest"))
+    rows = copies.join(latest, F.col(key).eqNullSafe(F.col("_key")))
+    unknown = ~F.coalesce(F.col("essay_set").isin(prompts), F.lit(False))
+    first = F.when(unknown, "unknown_prompt").when(F.col("domain1_score").isNull(), "ungraded")
+    late = ~F.col(version).eqNullSafe(F.col("_latest"))
+    # Copies are numbered in blocks, so that no row carries a long array.
+    block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(COPY_BLOCK))).alias("_from")
+    rows = rows.select(*columns, "_copies", late.alias("_late"), first.alias("_first"), block)
+    within = F.explode(F.sequence("_from", F.least(F.col("_from") + COPY_BLOCK, F.col("_copies")) - 1)).alias("_copy")
+    rows = rows.select(*columns, "_late", "_first", within)
+    outcome = F.when(F.col("_late"), "superseded").when(F.col("_copy") > 0, "repeat").otherwise(F.col("_first"))
+    return rows.select(*columns, outcome.alias("outcome")).filter("outcome IS NOT NULL")
+
+
 def drop_unscored(current: DataFrame, score: str = "domain1_score") -> DataFrame:
     """Current essays that carry a grade."""
     return current.filter(F.col(score).isNotNull())

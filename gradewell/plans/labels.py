@@ -11,6 +11,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradewell.operators import explore, labels
 from gradewell.session import checkpoint_root
@@ -304,3 +305,37 @@ def approx_rank_groups(spark: SparkSession, folder: str) -> DataFrame:
     from gradewell.operators.approx import approx_ranks
 
     return approx_ranks(read_graded(spark, folder))
+
+
+def read_left_out(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rows that were delivered but not used, all columns unchanged, with their ``outcome``."""
+
+    def build():
+        return labels.left_out_deliveries(Tables(spark, folder).essay_texts)
+
+    return stored_stage(spark, "left_out_deliveries", build, {"version": 1}, [os.path.join(folder, "essay_texts.parquet")])
+
+
+def reconcile_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every delivered row by prompt: used for modelling, or left out and why."""
+    left_out = read_left_out(spark, folder).groupBy("essay_set", "outcome").agg(F.count(F.lit(1)).alias("n"))
+    delivered = Tables(spark, folder).essay_texts.groupBy("essay_set").agg(F.count(F.lit(1)).alias("n"))
+    # What isn't left out is used.
+    both = left_out.select("essay_set", (-F.col("n")).alias("n")).unionByName(delivered)
+    used = both.groupBy("essay_set").agg(F.sum("n").alias("n")).filter("n > 0")
+    return left_out.unionByName(used.withColumn("outcome", F.lit("used")))
+
+
+RECONCILE_DELIVERIES_SQL = """
+WITH r AS (SELECT *, max(received_at) OVER (PARTITION BY essay_id) AS latest,
+                  row_number() OVER (PARTITION BY essay_id, received_at) AS copy
+           FROM essay_texts)
+SELECT essay_set,
+       CASE WHEN received_at IS DISTINCT FROM latest THEN 'superseded'
+            WHEN copy > 1 THEN 'repeat'
+            WHEN essay_set IS NULL OR essay_set NOT BETWEEN 1 AND 8 THEN 'unknown_prompt'
+            WHEN domain1_score IS NULL THEN 'ungraded'
+            ELSE 'used' END AS outcome,
+       count(*) AS n
+FROM r GROUP BY 1, 2
+"""
