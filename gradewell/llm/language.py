@@ -24,7 +24,8 @@ from gradewell.session import ship_package
 UNKNOWN = "und"
 #: Three-byte sequences are hashed to so many bits.
 GRAM_BITS = 16
-EM_ROUNDS = 8
+#: Rounds between two looks at which documents still move, and the largest move in a round that counts as none.
+EM_ROUNDS, SETTLED = 8, 1e-4
 #: Cost of each further language, times the logarithm of the number of words.
 LANGUAGE_COST = 2.0
 _SMOOTHING = 0.05
@@ -78,15 +79,24 @@ def _row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _mixture(likely: np.ndarray, rows: np.ndarray, bounds: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Proportions of the allowed languages per document, and the log likelihood they reach."""
-    n = np.maximum(np.diff(bounds), 1)[:, None]
+    """Proportions of the allowed languages per document, once they have settled, and the log likelihood they reach."""
     share = allowed / allowed.sum(1, keepdims=True)
-    for _ in range(EM_ROUNDS):
-        joint = likely * share[rows]
-        joint /= joint.sum(1, keepdims=True) + 1e-300
-        share = _row_sums(joint, bounds) / n
-        share = np.where(allowed > 0, share + 1e-9, 0)
-        share /= share.sum(1, keepdims=True)
+    moving, words, of, sizes = np.arange(len(share)), likely, rows, np.diff(bounds)
+    while len(moving):
+        now, usable = share[moving], allowed[moving] > 0
+        cuts, n = np.concatenate([[0], np.cumsum(sizes)]), np.maximum(sizes, 1)[:, None]
+        for _ in range(EM_ROUNDS):
+            before = now
+            joint = words * now[of]
+            joint /= joint.sum(1, keepdims=True) + 1e-300
+            now = np.where(usable, _row_sums(joint, cuts) / n + 1e-9, 0)
+            now /= now.sum(1, keepdims=True)
+        share[moving] = now
+        # Only documents that have not settled go on.
+        still = np.abs(now - before).max(1) > SETTLED
+        kept = still[of]
+        words, of = words[kept], (np.cumsum(still) - 1)[of[kept]]
+        moving, sizes = moving[still], sizes[still]
     total = np.log((likely * share[rows]).sum(1, keepdims=True) + 1e-300)
     return share, _row_sums(total, bounds)[:, 0]
 

@@ -10,6 +10,7 @@ of high confidence are personal data too, such as keys and account codes.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -28,6 +29,8 @@ SCORING_ROUNDS = 3
 LEAST_CONFIDENCE, LEAST_SEEDS = 0.6, 3
 #: Added to a context's number of values, so that few values can't make it certain.
 CAUTION = 1.0
+#: Longer words before a value count by their digest.
+LONG_WORD = 64
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -104,7 +107,8 @@ def _contexts(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, i
             if core:
                 at = start + (len(named[1]) if named else 0) + value.index(core)
                 seen.append((at, at + len(core), context, core, False))
-        before = word[:64].lower()
+        # A long word is told apart by the digest of all of it, so that contexts stay small.
+        before = word.lower() if len(word) <= LONG_WORD else hashlib.sha256(word.lower().encode()).hexdigest()
     return seen
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from gradewell.llm.language import document_languages, fit_languages, identify_languages
+from gradewell.llm.language import _mixture, document_languages, fit_languages, identify_languages
 
 
 def test_held_out_documents(spark, folder):
@@ -37,3 +38,21 @@ def test_nothing_to_learn_from(spark):
     languages, model = fit_languages(docs)
     assert languages == []
     assert {r.lang_pred for r in identify_languages(docs, languages, model).collect()} == {"und"}
+
+
+def test_proportions_settle():
+    """Made-up likelihoods, clear and nearly equal ones, against expectation-maximisation over many rounds."""
+    rng = np.random.default_rng(2)
+    sizes = np.array([40, 0, 300, 1, 80])
+    bounds, rows = np.concatenate([[0], np.cumsum(sizes)]), np.repeat(np.arange(5), sizes)
+    likely = np.exp(rng.normal(size=(sizes.sum(), 3)) * np.array([3.0, 1, 0.3, 1, 0.6])[rows][:, None])
+    allowed = np.ones((5, 3))
+    allowed[4, 1] = 0
+    got, _ = _mixture(likely, rows, bounds, allowed)
+    for i in np.flatnonzero(sizes):
+        share = allowed[i] / allowed[i].sum()
+        for _ in range(5000):
+            joint = likely[rows == i] * share
+            share = (joint / joint.sum(1, keepdims=True)).mean(0)
+        assert np.abs(got[i] - share).max() < 0.05
+    assert np.allclose(got.sum(1), 1)

@@ -59,6 +59,15 @@ def test_contexts_reveal_other_identifiers(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_long_words_before_a_value_are_told_apart(spark):
+    """Made-up addresses follow one long word; made-up codes follow it and another long word that begins like it."""
+    long = "w" * 100
+    texts = [f"{long}a user{i}@mail.example.com" for i in range(8)] + [f"{long}a ZX-4471-99Q", f"{long}b ZX-5582-00R"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert clean[8] == f"{long}a [ID]" and clean[9] == texts[9]
+
+
 def test_names_before_known_addresses_reveal_other_identifiers(spark):
     """Made-up addresses and a made-up code stand behind the same name, without a space."""
     texts = [f"write to {name}user{i}@mail.example.com" for i in range(8) for name in ("contact=", "Reach:")]
