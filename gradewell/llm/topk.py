@@ -21,15 +21,23 @@ from gradewell.session import ship_package
 
 TOP = 5
 SCALE = 256
-SHARD_ROWS, LEAST_SHARDS, QUERY_ROWS = 8192, 48, 512
+SHARD_ROWS, LEAST_SHARDS = 8192, 48
+#: Queries that travel together, and those of them scored at once.
+BLOCK_ROWS, QUERY_ROWS = 16384, 512
 #: Possible members per query at which exact scoring is cheaper than another segment.
 _FEW = 32
 
 
 def _pack(ids: np.ndarray, values: np.ndarray) -> pa.Table:
+    """Ids and components as bytes, the components in the smallest integers that hold them."""
+    values = values.astype(f"i{np.min_scalar_type(-int(np.abs(values).max(initial=0)) - 1).itemsize}")
     return pa.table({"ids": pa.array([ids.tobytes()], pa.binary()), "parts": pa.array([values.tobytes()], pa.binary())})
 
 
+def _unpack(parts: bytes, rows: int, size: int) -> np.ndarray:
+    return np.frombuffer(parts, f"i{len(parts) // (rows * size)}").astype(np.int64).reshape(rows, size)
+
+
 def _gather(key: str):
     """The vectors of one shard or query block as one row."""
 
@@ -80,9 +88,11 @@ def _search_pairs(k: int):
         for batch in batches:
             for row in batch.to_pylist():
                 ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                values, queries = (np.frombuffer(row[c], np.int64).reshape(-1, row["size"]) for c in ("parts", "query_parts"))
-                at, of, score = search(queries, query_ids, values, ids, k)
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[at]), pa.array(ids[of]), pa.array(score)], names=["query_id", "vec_id", "score"])
+                values, queries = _unpack(row["parts"], len(ids), row["size"]), _unpack(row["query_parts"], len(query_ids), row["size"])
+                for i in range(0, len(query_ids), QUERY_ROWS):
+                    asked = query_ids[i : i + QUERY_ROWS]
+                    at, of, score = search(queries[i : i + QUERY_ROWS], asked, values, ids, k)
+                    yield pa.RecordBatch.from_arrays([pa.array(asked[at]), pa.array(ids[of]), pa.array(score)], names=["query_id", "vec_id", "score"])
 
     return run
 
@@ -106,11 +116,12 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
 
     rows, asked = usable(vectors), usable(queries)
     shards = max(LEAST_SHARDS, -(-vectors.count() // SHARD_ROWS))
-    blocks = max(1, -(-queries.count() // QUERY_ROWS))
+    blocks = max(1, -(-queries.count() // BLOCK_ROWS))
     dealt = lambda df, key, n: df.withColumn(key, F.pmod(F.xxhash64("_id"), F.lit(n)).cast("int")).groupBy(key, F.size("_vector")).applyInArrow(_gather(key), f"{key} int, size int, ids binary, parts binary")
     index = dealt(rows, "shard", shards).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     questions = dealt(asked, "block", blocks).toDF("block", "size", "query_ids", "query_parts").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    found = index.join(questions, ["shard", "block", "size"]).mapInArrow(_search_pairs(k), "query_id long, vec_id long, score long")
+    # Few rows hold all vectors, so their number says little about their size: neither side may go through the driver.
+    found = index.join(questions.hint("merge"), ["shard", "block", "size"]).mapInArrow(_search_pairs(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

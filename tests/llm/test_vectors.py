@@ -88,3 +88,12 @@ def test_top_k_of_odd_vectors(spark):
     got = {tuple(r) for r in top_inner_products(table, table, k=3).collect()}
     assert got == set(brute_top(rows, [i for i, _ in rows], 3))
     assert top_inner_products(table.limit(0), table).count() == 0
+
+
+def test_search_sends_no_vectors_through_the_driver(spark):
+    """Gathered vectors are few rows of any size, so a small row count must not make them a broadcast."""
+    rng = np.random.default_rng(6)
+    table = spark.createDataFrame([(i, rng.standard_normal(8).tolist()) for i in range(60)], "vec_id long, embedding array<double>")
+    found = top_inner_products(table, table.where("vec_id % 50 = 0"), k=3)
+    assert found.count() == 6
+    assert "BroadcastExchange" not in found._jdf.queryExecution().toString()
