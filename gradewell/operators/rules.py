@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from gradewell.session import ship_package
 
+#: So many rules are faster tried one by one than found by the index.
+FEW_RULES = 64
 #: Rules beyond this size are applied in several passes, so that a task holds only so many at once.
 BLOCK_BYTES = 32 * 1024 * 1024
 
@@ -68,6 +70,8 @@ class RuleIndex:
 
     def count(self, raw: list[str]) -> np.ndarray:
         """Occurrences of all patterns in each text."""
+        if len(self.rules) <= FEW_RULES:
+            return np.array([sum(text.count(pattern) for pattern, _ in self.rules) for text in raw], dtype=np.int64)
         hits = np.zeros(len(raw), dtype=np.int64)
         for rule, rows in self.candidates(pa.array(raw, pa.string())).items():
             for row in rows.tolist():
@@ -76,6 +80,10 @@ class RuleIndex:
 
     def apply(self, ruled: list[str]) -> None:
         """Let each rule in turn change the texts in place."""
+        if len(self.rules) <= FEW_RULES:
+            for pattern, replacement in self.rules:
+                ruled[:] = [text.replace(pattern, replacement) for text in ruled]
+            return
         waiting: dict[int, set[int]] = defaultdict(set)
         queue: list[int] = []
 

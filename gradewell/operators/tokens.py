@@ -1,6 +1,6 @@
 """Token lists: tokenising, normalising, lemmatising and stop-word removal.
 
-Row-local steps (whitespace, tokenising, normalising) are array expressions.
+Row-local steps (whitespace, tokenising, normalising) need no shuffle.
 Dictionary steps work on the long form (one row per token occurrence, with
 its position) against size-checked lookup tables, and the arrays are rebuilt
 in position order only where a caller asks for them.
@@ -8,24 +8,52 @@ in position order only where a caller asks for them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.functions import text as tx
+from gradewell.functions import words
 from gradewell.operators.joins import lookup_join
+from gradewell.session import ship_package
 
 
 def normalized_token_arrays(essays: DataFrame, text_col: str = "essay", shrink: bool = False) -> DataFrame:
     """(essay_id, tokens): tokenised and normalised text; null text gives []."""
-    text = F.col(text_col)
     if shrink:
-        text = tx.shrink_whitespace(text)
-    return essays.select("essay_id", tx.normalize_tokens(tx.tokenize(text)).alias("tokens"))
+        return with_token_arrays(essays.select("essay_id", text_col), text_col)
+    return essays.select("essay_id", tx.normalize_tokens(tx.tokenize(F.col(text_col))).alias("tokens"))
 
 
 def with_token_arrays(essays: DataFrame, text_col: str = "essay") -> DataFrame:
     """Replace each row's text by ``tokens``, tokenised and normalised; null text gives []."""
-    return essays.withColumn("tokens", tx.normalize_tokens(tx.tokenize(tx.shrink_whitespace(F.col(text_col))))).drop(text_col)
+    ship_package(essays.sparkSession)
+    others = [c for c in essays.columns if c not in (text_col, "tokens")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([words.normalized_tokens(text or "") for text in batch[text_col].to_pylist()], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), found], names=[*others, "tokens"])
+
+    kinds = "".join(f"`{c}` {essays.schema[c].dataType.simpleString()}, " for c in others)
+    return essays.select(*others, text_col).mapInArrow(run, f"{kinds}tokens array<string>")
+
+
+def with_count_features(essays: DataFrame, text_col: str = "essay") -> DataFrame:
+    """Add the nine count features of each row's text; a null text counts as empty."""
+    ship_package(essays.sparkSession)
+    others = essays.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = zip(*(words.count_features(text or "") for text in batch[text_col].to_pylist()))
+            columns = [pa.array(c, pa.int32()) for c in counts] or [pa.array([], pa.int32())] * len(tx.COUNT_FEATURES)
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), *columns], names=[*others, *tx.COUNT_FEATURES])
+
+    kinds = [f"`{c}` {essays.schema[c].dataType.simpleString()}" for c in others] + [f"{c} int" for c in tx.COUNT_FEATURES]
+    return essays.mapInArrow(run, ", ".join(kinds))
 
 
 def explode_tokens(arrays: DataFrame) -> DataFrame:
