@@ -11,7 +11,7 @@ import re
 import sys
 import unicodedata
 
-from gradewell.functions.text import MARKER_FEATURES
+from gradewell.functions.text import BRACKET_CHARS, MARKER_FEATURES, MARKERS
 
 #: Chunks remembered by a task.
 _REMEMBERED = 200_000
@@ -43,24 +43,53 @@ def _for(text: str) -> tuple[re.Pattern, re.Pattern]:
     return _patterns(0xFFFF if len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text) else sys.maxunicode)
 
 
+def written_words(text: str, min_letters: int = 3) -> list[str]:
+    """Letter runs not preceded by '@', of at least ``min_letters``."""
+    return [w for w in _for(text)[0].findall(text) if len(w) >= min_letters and w[0] != "@"]
+
+
 def spelling_words(text: str, min_letters: int = 3) -> list[str]:
-    """Lower-cased letter runs not preceded by '@', of at least ``min_letters``."""
-    return [w.lower() for w in _for(text)[0].findall(text) if len(w) >= min_letters and w[0] != "@"]
+    """The written words in lower case."""
+    return [w.lower() for w in written_words(text, min_letters)]
 
 
-def apply_fixes(text: str, fixes: dict[str, str], min_letters: int = 3) -> str:
-    """Replace each spelling word found in ``fixes``, its first letter's case kept."""
-    parts = _for(text)[0].split(text)
-    for i in range(1, len(parts), 2):
-        word = parts[i]
-        if len(word) >= min_letters and (fix := fixes.get(word.lower())) is not None:
-            parts[i] = fix[:1].upper() + fix[1:] if word[0] != word[0].lower() else fix
-    return "".join(parts)
+class UnknownWords(dict):
+    """The written words of each chunk between white space whose lower-case form is not ``known``.
 
+    Texts repeat most of their chunks, so a chunk is taken apart once.
+    """
 
-def count_features(text: str) -> list[int]:
-    """The nine count features of a raw text, in their fixed order."""
-    return [len(text.split()), *(sum(map(text.count, markers)) for markers in MARKER_FEATURES.values())]
+    def __init__(self, known: frozenset[str]):
+        super().__init__()
+        self.known = known
+
+    def __missing__(self, chunk: str) -> list[str]:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        found = self[chunk] = [w for w in written_words(chunk) if w.lower() not in self.known]
+        return found
+
+    def of(self, text: str) -> list[str]:
+        """The unknown words of a text, in order, repeats kept."""
+        return [w for found in map(self.__getitem__, text.split()) if found for w in found]
+
+
+def apply_fixes(text: str, fixes: dict[str, str], written: list[str] | None = None) -> str:
+    """Replace each spelling word found in ``fixes``, its first letter's case kept.
+
+    ``written`` names, in order, the words that can have a fix, if they are known; others stay.
+    """
+    parts, at = [], 0
+    for word in written_words(text) if written is None else written:
+        if (fix := fixes.get(word.lower())) is None:
+            continue
+        start = text.find(word, at)
+        # A find inside a longer word or a marker's name is another word.
+        while text[start - 1 : start].isalpha() or text[start - 1 : start] == "@" or text[start + len(word) : start + len(word) + 1].isalpha():
+            start = text.find(word, start + 1)
+        parts += text[at:start], fix[:1].upper() + fix[1:] if word[0] != word[0].lower() else fix
+        at = start + len(word)
+    return "".join(parts) + text[at:]
 
 
 class _Normalized(dict):
@@ -83,3 +112,40 @@ def normalized_tokens(text: str) -> list[str]:
     A chunk's leading and trailing marks are tokens without letters, so each chunk leaves one token at most.
     """
     return [token for chunk in text.split() if (token := _normalized[chunk])]
+
+
+class PreparedTokens(dict):
+    """The lemma of each normalised token; None for a stop word."""
+
+    def __init__(self, lemmas: dict[str, str], stops: frozenset[str]):
+        super().__init__()
+        self.lemmas, self.stops = lemmas, stops
+
+    def __missing__(self, token: str) -> str | None:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        lemma = self.lemmas.get(token, token)
+        found = self[token] = None if lemma.lower() in self.stops else lemma
+        return found
+
+    def of(self, text: str) -> list[str]:
+        """The prepared tokens of a text, in order, repeats kept."""
+        return [t for t in map(self.__getitem__, normalized_tokens(text)) if t is not None]
+
+
+_MARKED = [(marker, re.compile(re.escape(marker) + "[^\n]")) for marker in MARKERS]
+
+
+def without_marks(text: str) -> str:
+    """Each bracket, slash and backslash, then each marker with one following character, replaced by a space."""
+    for char in BRACKET_CHARS:
+        text = text.replace(char, " ")
+    for marker, pattern in _MARKED:
+        if marker in text:
+            text = pattern.sub(" ", text)
+    return text
+
+
+def count_features(text: str) -> list[int]:
+    """The nine count features of a raw text, in their fixed order."""
+    return [len(text.split()), *(sum(map(text.count, markers)) for markers in MARKER_FEATURES.values())]

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from gradewell.functions import text as tx
 from gradewell.functions import words
-from gradewell.operators.joins import lookup_join
+from gradewell.operators.joins import lookup_join, table_bytes
 from gradewell.session import ship_package
 
+#: Dictionaries up to this size are held by every Python worker.
+TABLE_BYTES = 64 * 1024 * 1024
+
 
 def normalized_token_arrays(essays: DataFrame, text_col: str = "essay", shrink: bool = False) -> DataFrame:
     """(essay_id, tokens): tokenised and normalised text; null text gives []."""
@@ -102,9 +105,29 @@ def prepared_long(
     return flag_stop_words(lemmatized_long(essays, lemma_forms, text_col, shrink=True), stop_words)
 
 
-def prepare_tokens(essays: DataFrame, lemma_forms: DataFrame, stop_words: DataFrame, text_col: str = "essay") -> DataFrame:
-    """(essay_id, tokens) without stop words, in text order, repeats kept."""
-    return collect_tokens(prepared_long(essays, lemma_forms, stop_words, text_col), ~F.col("is_stop"))
+def prepare_tokens(
+    essays: DataFrame, lemma_forms: DataFrame, stop_words: DataFrame, text_col: str = "essay", table_limit: int = TABLE_BYTES
+) -> DataFrame:
+    """(essay_id, tokens) without stop words, in text order, repeats kept.
+
+    Each text's tokens are looked up inside its row.  Dictionaries too large for a task are joined instead.
+    """
+    if table_bytes(lemma_forms) + table_bytes(stop_words) > table_limit:
+        return collect_tokens(prepared_long(essays, lemma_forms, stop_words, text_col), ~F.col("is_stop"))
+    spark = essays.sparkSession
+    ship_package(spark)
+    forms = lemma_forms.where("form IS NOT NULL AND lemma IS NOT NULL").select("form", "lemma").toArrow()
+    stops = stop_words.where("scope = 'default' AND word IS NOT NULL").select(F.lower("word").alias("word")).toArrow()
+    tables = spark.sparkContext.broadcast((dict(zip(forms["form"].to_pylist(), forms["lemma"].to_pylist())), frozenset(stops["word"].to_pylist())))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prepared = words.PreparedTokens(*tables.value)
+        for batch in batches:
+            found = pa.array([prepared.of(text or "") for text in batch[text_col].to_pylist()], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch["essay_id"], found], names=["essay_id", "tokens"])
+
+    kind = essays.schema["essay_id"].dataType.simpleString()
+    return essays.select("essay_id", text_col).mapInArrow(run, f"essay_id {kind}, tokens array<string>")
 
 
 def prompt_terms(corpus: DataFrame, stop_words: DataFrame, min_letters: int = 2) -> DataFrame:
