@@ -10,6 +10,11 @@ import functools
 import re
 import sys
 import unicodedata
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from gradewell.functions.text import BRACKET_CHARS, MARKER_FEATURES, MARKERS
 
@@ -146,6 +151,25 @@ def without_marks(text: str) -> str:
     return text
 
 
+def words_of_chunks(texts: pa.Array, found: Callable[[str], list[str]]) -> pa.Array:
+    """Each text's words in order, repeats kept, where ``found`` names those of a chunk between white space.
+
+    Every different chunk of the batch is looked at once.  A null text has no words.
+    """
+    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    named = lists.flatten().dictionary_encode()
+    words = [found(chunk) for chunk in named.dictionary.to_pylist()]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    which = named.indices.to_numpy()
+    ends = np.concatenate([[0], np.cumsum(sizes[which])])
+    which = which[sizes[which] > 0]
+    taken = sizes[which]
+    places = np.repeat((np.cumsum(sizes) - sizes)[which] - (np.cumsum(taken) - taken), taken) + np.arange(taken.sum())
+    values = pa.array([w for of in words for w in of], pa.string()).take(pa.array(places))
+    cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    return pa.ListArray.from_arrays(pa.array(ends[cuts].astype(np.int32)), values)
+
+
 def count_features(text: str) -> list[int]:
     """The nine count features of a raw text, in their fixed order."""
     return [len(text.split()), *(sum(map(text.count, markers)) for markers in MARKER_FEATURES.values())]

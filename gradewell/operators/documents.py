@@ -8,8 +8,6 @@ each, and every pass adds to the sums of the one before.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewell.operators.joins import table_bytes
-from gradewell.session import checkpoint_root, ship_package
+from gradewell.operators.passes import Columns, Step, in_one_pass
+from gradewell.operators.tokens import token_step
+from gradewell.session import checkpoint_root
 
 #: Size of a block of the table; every Python worker holds one.
 BLOCK_BYTES = 128 * 1024 * 1024
@@ -57,55 +57,57 @@ def _block(part: pa.Table, width: int) -> tuple[pa.Array, np.ndarray, np.ndarray
     return tokens, matrix, stops
 
 
-def _add_block(block: Broadcast, width: int, others: list[str]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_block(block: Broadcast, width: int) -> Step:
+    """Add the vectors of the block's tokens to ``vector`` and take its stop words off ``n_tokens``, once these exist."""
+
+    def add(held: Columns) -> Columns:
         words, matrix, stops = block.value
-        for batch in batches:
-            lists = batch["tokens"]
-            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            named = lists.flatten().dictionary_encode()
-            entry = pc.index_in(named.dictionary, value_set=words).fill_null(len(words)).to_numpy(zero_copy_only=False)
-            which = entry[named.indices.to_numpy()] if len(named) else np.zeros(0, np.int64)
-            ends = np.cumsum(sizes)
-            stopped = np.concatenate([[0], np.cumsum(stops[which])])
-            sums = batch["vector"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width).copy()
-            known = np.flatnonzero(which < len(words))
-            rows = np.searchsorted(ends, known, side="right")
-            step = max(1, _GATHERED // max(width, 1))
-            for at in range(0, len(known), step):
-                row = rows[at : at + step]
-                first = np.flatnonzero(np.diff(row, prepend=-1))
-                sums[row[first]] += np.add.reduceat(matrix[which[known[at : at + step]]], first, axis=0, dtype=np.float64)
-            counts = batch["n_tokens"].to_numpy() - (stopped[ends] - stopped[ends - sizes])
-            vector = pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * width, pa.array(sums.ravel()))
-            yield pa.RecordBatch.from_arrays([lists, vector, pa.array(counts), *(batch[c] for c in others)], names=["tokens", "vector", "n_tokens", *others])
-
-    return run
-
-
-def document_sums(arrays: DataFrame, table: DataFrame, width: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        lists = held["tokens"]
+        sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        named = lists.flatten().dictionary_encode()
+        entry = pc.index_in(named.dictionary, value_set=words).fill_null(len(words)).to_numpy(zero_copy_only=False)
+        which = entry[named.indices.to_numpy()] if len(named) else np.zeros(0, np.int64)
+        ends = np.cumsum(sizes)
+        stopped = np.concatenate([[0], np.cumsum(stops[which])])
+        if "_sum" in held:
+            sums, counts = held["_sum"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width).copy(), held["_count"].to_numpy()
+        else:
+            sums, counts = np.zeros((len(lists), width)), sizes.astype(np.int64)
+        known = np.flatnonzero(which < len(words))
+        rows = np.searchsorted(ends, known, side="right")
+        step = max(1, _GATHERED // max(width, 1))
+        for at in range(0, len(known), step):
+            row = rows[at : at + step]
+            first = np.flatnonzero(np.diff(row, prepend=-1))
+            sums[row[first]] += np.add.reduceat(matrix[which[known[at : at + step]]], first, axis=0, dtype=np.float64)
+        vector = pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * width, pa.array(sums.ravel()))
+        return {"_sum": vector, "_count": pa.array(counts - (stopped[ends] - stopped[ends - sizes]))}
+
+    return Step(lambda: add, {"_sum": "array<double>", "_count": "long"})
+
+
+def document_sums(rows: DataFrame, table: DataFrame, width: int, block_bytes: int = BLOCK_BYTES, text_col: str | None = None) -> DataFrame:
     """Replace each row's ``tokens`` by ``vector``, the sum of their vectors, and ``n_tokens``, how many are no stop words.
 
     Null tokens count as none.  Unknown tokens add nothing to the sum but are
-    counted.  All other columns stay.
+    counted.  All other columns stay.  With ``text_col`` the tokens are made from that
+    text, which is dropped, in the same pass, so that they never leave the worker.
     """
-    spark = arrays.sparkSession
-    ship_package(spark)
+    spark = rows.sparkSession
     blocks = 1 + table_bytes(table) // block_bytes
-    others = [c for c in arrays.columns if c not in ("tokens", "vector", "n_tokens")]
-    kinds = "tokens array<string>, vector array<double>, n_tokens long" + "".join(f", `{c}` {arrays.schema[c].dataType.simpleString()}" for c in others)
-    none = F.array_repeat(F.lit(0.0), width)
-    sums = arrays.select("tokens", none.alias("vector"), F.greatest(F.size("tokens"), F.lit(0)).cast("long").alias("n_tokens"), *others)
+    others = [c for c in rows.columns if c not in ("tokens", "vector", "n_tokens", text_col)]
     if blocks > 1:
         checkpoint_root(spark)
         table = table.checkpoint()
     for i in range(blocks):
         part = table.where(F.pmod(F.xxhash64("token"), F.lit(blocks)) == i) if blocks > 1 else table
         block = spark.sparkContext.broadcast(_block(part.toArrow(), width))
-        sums = sums.mapInArrow(_add_block(block, width, others), kinds)
-        if i < blocks - 1:  # one block at a time in the workers
-            sums = sums.checkpoint()
-    return sums.select(*others, "vector", "n_tokens")
+        steps = [token_step(text_col)] if text_col and i == 0 else []
+        last = i == blocks - 1
+        rows = in_one_pass(rows, [*steps, _add_block(block, width)], [*others, "_sum", "_count", *([] if last else ["tokens"])])
+        if not last:  # one block at a time in the workers
+            rows = rows.checkpoint()
+    return rows.select(*others, F.col("_sum").alias("vector"), F.col("_count").alias("n_tokens"))
 
 
 def document_means(sums: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradewell.operators.passes import Columns, Step, in_one_pass
 from gradewell.session import ship_package
 
 #: So many rules are faster tried one by one than found by the index.
@@ -118,18 +119,22 @@ def load_rules(rules: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[Broadca
     return [*blocks, spark.sparkContext.broadcast(RuleIndex(block))]
 
 
-def _apply_block(index: Broadcast, text_col: str, others: list[str]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known = batch[text_col].is_valid()
-            ruled = batch["ruled"].fill_null("").to_pylist()
-            hits = index.value.count(batch[text_col].fill_null("").to_pylist())
+def rule_steps(rules: list[Broadcast], text_col: str = "essay") -> list[Step]:
+    """Add ``hits``, the occurrences of all patterns in the text, and ``ruled``, the text after all rules in turn."""
+
+    def applying(index: Broadcast, first: bool) -> Step:
+        def apply(held: Columns) -> Columns:
+            texts = held[text_col].fill_null("").to_pylist()
+            hits = index.value.count(texts)
+            ruled = texts if first else held["ruled"].fill_null("").to_pylist()
             index.value.apply(ruled)
-            texts = pa.array(ruled, pa.string(), mask=~known.to_numpy(zero_copy_only=False))
-            total = pa.array((batch["hits"].to_numpy() + hits).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([total, texts, *(batch[c] for c in others)], names=["hits", "ruled", *others])
+            total = hits if first else held["hits"].to_numpy() + hits
+            unknown = ~held[text_col].is_valid().to_numpy(zero_copy_only=False)
+            return {"hits": pa.array(total.astype(np.int32)), "ruled": pa.array(ruled, pa.string(), mask=unknown)}
 
-    return run
+        return Step(lambda: apply, {"hits": "int", "ruled": "string"})
+
+    return [applying(index, i == 0) for i, index in enumerate(rules)]
 
 
 def apply_rules(essays: DataFrame, rules: list[Broadcast], text_col: str = "essay") -> DataFrame:
@@ -137,13 +142,8 @@ def apply_rules(essays: DataFrame, rules: list[Broadcast], text_col: str = "essa
 
     A null text has no hits and stays null.  Occurrences of one pattern don't overlap.
     """
-    ship_package(essays.sparkSession)
     others = [c for c in essays.columns if c not in ("hits", "ruled")]
-    kinds = "hits int, ruled string" + "".join(f", `{c}` {essays.schema[c].dataType.simpleString()}" for c in others)
-    out = essays.select(F.lit(0).alias("hits"), F.col(text_col).alias("ruled"), *others)
-    for index in rules:
-        out = out.mapInArrow(_apply_block(index, text_col, others), kinds)
-    return out.select(*others, "hits", "ruled")
+    return in_one_pass(essays, rule_steps(rules, text_col), [*others, "hits", "ruled"])
 
 
 def count_hits(essays: DataFrame, rules: list[Broadcast], key: str = "essay_id", text_col: str = "essay") -> DataFrame:

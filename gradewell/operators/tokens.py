@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gradewell.functions import text as tx
 from gradewell.functions import words
 from gradewell.operators.joins import lookup_join, table_bytes
+from gradewell.operators.passes import Columns, Step, in_one_pass
 from gradewell.session import ship_package
 
 #: Dictionaries up to this size are held by every Python worker.
@@ -30,33 +31,30 @@ def normalized_token_arrays(essays: DataFrame, text_col: str = "essay", shrink:
     return essays.select("essay_id", tx.normalize_tokens(tx.tokenize(F.col(text_col))).alias("tokens"))
 
 
+def token_step(text_col: str = "essay") -> Step:
+    """Adds ``tokens``, the text tokenised and normalised; null text gives []."""
+    return Step(lambda: lambda held: {"tokens": words.words_of_chunks(held[text_col], words.normalized_tokens)}, {"tokens": "array<string>"})
+
+
 def with_token_arrays(essays: DataFrame, text_col: str = "essay") -> DataFrame:
     """Replace each row's text by ``tokens``, tokenised and normalised; null text gives []."""
-    ship_package(essays.sparkSession)
-    others = [c for c in essays.columns if c not in (text_col, "tokens")]
+    return in_one_pass(essays, [token_step(text_col)], [*(c for c in essays.columns if c not in (text_col, "tokens")), "tokens"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([words.normalized_tokens(text or "") for text in batch[text_col].to_pylist()], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), found], names=[*others, "tokens"])
 
-    kinds = "".join(f"`{c}` {essays.schema[c].dataType.simpleString()}, " for c in others)
-    return essays.select(*others, text_col).mapInArrow(run, f"{kinds}tokens array<string>")
+def count_step(text_col: str = "essay") -> Step:
+    """Adds the nine count features of the text; a null text counts as empty."""
 
+    def count(held: Columns) -> Columns:
+        counts = zip(*(words.count_features(text or "") for text in held[text_col].to_pylist()))
+        columns = [pa.array(c, pa.int32()) for c in counts] or [pa.array([], pa.int32())] * len(tx.COUNT_FEATURES)
+        return dict(zip(tx.COUNT_FEATURES, columns))
 
-def with_count_features(essays: DataFrame, text_col: str = "essay") -> DataFrame:
-    """Add the nine count features of each row's text; a null text counts as empty."""
-    ship_package(essays.sparkSession)
-    others = essays.columns
+    return Step(lambda: count, dict.fromkeys(tx.COUNT_FEATURES, "int"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = zip(*(words.count_features(text or "") for text in batch[text_col].to_pylist()))
-            columns = [pa.array(c, pa.int32()) for c in counts] or [pa.array([], pa.int32())] * len(tx.COUNT_FEATURES)
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), *columns], names=[*others, *tx.COUNT_FEATURES])
 
-    kinds = [f"`{c}` {essays.schema[c].dataType.simpleString()}" for c in others] + [f"{c} int" for c in tx.COUNT_FEATURES]
-    return essays.mapInArrow(run, ", ".join(kinds))
+def with_count_features(essays: DataFrame, text_col: str = "essay") -> DataFrame:
+    """Add the nine count features of each row's text; a null text counts as empty."""
+    return in_one_pass(essays, [count_step(text_col)], [*essays.columns, *tx.COUNT_FEATURES])
 
 
 def explode_tokens(arrays: DataFrame) -> DataFrame:

@@ -53,16 +53,15 @@ def pretrained_sums(spark: SparkSession, folder: str, corpus: DataFrame) -> Data
     """Rows of the corpus with ``vector``, the summed pretrained vectors of their lemmatised tokens, in place of the text."""
     t = Tables(spark, folder)
     width = embeddings.vector_width(t.word_vectors)
-    rows = tokens.with_token_arrays(corpus)
-    return documents.document_sums(rows, documents.token_table(t.word_vectors, t.lemma_forms), width).drop("n_tokens")
+    sums = documents.document_sums(corpus, documents.token_table(t.word_vectors, t.lemma_forms), width, text_col="essay")
+    return sums.drop("n_tokens")
 
 
 def prepared_means(spark: SparkSession, folder: str, corpus: DataFrame, vectors: DataFrame) -> DataFrame:
     """Rows of the corpus with ``vector``, the mean vector over their prepared tokens, in place of the text."""
     t = Tables(spark, folder)
     table = documents.token_table(vectors, t.lemma_forms, t.stop_words)
-    rows = tokens.with_token_arrays(corpus)
-    return documents.document_means(documents.document_sums(rows, table, embeddings.vector_width(vectors)))
+    return documents.document_means(documents.document_sums(corpus, table, embeddings.vector_width(vectors), text_col="essay"))
 
 
 def sum_document_vectors(spark: SparkSession, folder: str) -> DataFrame:

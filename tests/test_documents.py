@@ -27,3 +27,10 @@ def test_sums_and_means(spark, block_bytes):
 def test_no_row_per_token_is_shuffled(spark, small_folder):
     plan = features.sum_document_vectors(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Generate" not in plan
+
+
+def test_texts_become_vectors_in_one_python_pass(spark, small_folder):
+    corpus = spark.createDataFrame([(1, "The cat's hat."), (2, None)], "essay_id long, essay string")
+    sums = features.pretrained_sums(spark, small_folder, corpus)
+    assert sums._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sums.columns == ["essay_id", "vector"] and sums.count() == 2

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gradewell.functions import text as tx
@@ -26,3 +27,11 @@ def test_words_match_the_column_expressions(spark):
 
 def test_fixes_keep_the_first_letters_case_and_all_else():
     assert words.apply_fixes("Teh @teh teh, TEH\n", {"teh": "the"}) == "The @teh the, The\n"
+
+
+def test_words_of_a_batch_are_those_of_each_text():
+    column = pa.array(["cut off", None, *TEXTS, "the  CAT's\thats"])[1:]
+    found = words.words_of_chunks(column, words.normalized_tokens)
+    assert found.to_pylist() == [words.normalized_tokens(text or "") for text in column.to_pylist()]
+    assert words.words_of_chunks(column, words.written_words).to_pylist() == [words.written_words(text or "") for text in column.to_pylist()]
+    assert words.words_of_chunks(pa.array([], pa.string()), words.written_words).to_pylist() == []
