@@ -104,14 +104,16 @@ def prepared_long(
 
 
 def prepare_tokens(
-    essays: DataFrame, lemma_forms: DataFrame, stop_words: DataFrame, text_col: str = "essay", table_limit: int = TABLE_BYTES
+    essays: DataFrame, lemma_forms: DataFrame, stop_words: DataFrame, text_col: str = "essay", table_limit: int = TABLE_BYTES,
+    others: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(essay_id, tokens) without stop words, in text order, repeats kept.
+    """(essay_id, the columns ``others``, tokens) without stop words, in text order, repeats kept.
 
     Each text's tokens are looked up inside its row.  Dictionaries too large for a task are joined instead.
     """
     if table_bytes(lemma_forms) + table_bytes(stop_words) > table_limit:
-        return collect_tokens(prepared_long(essays, lemma_forms, stop_words, text_col), ~F.col("is_stop"))
+        found = collect_tokens(prepared_long(essays, lemma_forms, stop_words, text_col), ~F.col("is_stop"))
+        return essays.select("essay_id", *others).join(found, "essay_id") if others else found
     spark = essays.sparkSession
     ship_package(spark)
     forms = lemma_forms.where("form IS NOT NULL AND lemma IS NOT NULL").select("form", "lemma").toArrow()
@@ -121,11 +123,12 @@ def prepare_tokens(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepared = words.PreparedTokens(*tables.value)
         for batch in batches:
-            found = pa.array([prepared.of(text or "") for text in batch[text_col].to_pylist()], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([batch["essay_id"], found], names=["essay_id", "tokens"])
+            found = words.words_of_chunks(batch[text_col], prepared.of)
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), found], names=[*kept, "tokens"])
 
-    kind = essays.schema["essay_id"].dataType.simpleString()
-    return essays.select("essay_id", text_col).mapInArrow(run, f"essay_id {kind}, tokens array<string>")
+    kept = ["essay_id", *others]
+    kinds = "".join(f"`{c}` {essays.schema[c].dataType.simpleString()}, " for c in kept)
+    return essays.select(*kept, text_col).mapInArrow(run, f"{kinds}tokens array<string>")
 
 
 def prompt_terms(corpus: DataFrame, stop_words: DataFrame, min_letters: int = 2) -> DataFrame:
