@@ -170,6 +170,29 @@ def words_of_chunks(texts: pa.Array, found: Callable[[str], list[str]]) -> pa.Ar
     return pa.ListArray.from_arrays(pa.array(ends[cuts].astype(np.int32)), values)
 
 
+def letter_runs(text: str) -> list[str]:
+    """Maximal runs of letters, as written (markers' letters included)."""
+    return [run for run in _for(text)[1].split(text) if run]
+
+
+def counts_of_chunks(texts: pa.Array, groups: pa.Array, found: Callable[[str], list[str]]) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """(group, word, times): how often the texts of each group hold a word, where ``found`` names those of a chunk between white space.
+
+    Every different chunk of the batch is looked at once.  A word found in several chunks has several rows, to be added up.
+    """
+    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    named, grouped = lists.flatten().dictionary_encode(), groups.dictionary_encode("encode")
+    words = [found(chunk) for chunk in named.dictionary.to_pylist()]
+    group = np.repeat(grouped.indices.to_numpy(), lists.value_lengths().to_numpy()).astype(np.int64)
+    pairs, times = np.unique(group * len(words) + named.indices.to_numpy(), return_counts=True)
+    group, chunk = np.divmod(pairs, max(len(words), 1))
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    taken = sizes[chunk]
+    places = np.repeat((np.cumsum(sizes) - sizes)[chunk] - (np.cumsum(taken) - taken), taken) + np.arange(taken.sum())
+    values = pa.array([w for of in words for w in of], pa.string()).take(pa.array(places))
+    return grouped.dictionary.take(pa.array(np.repeat(group, taken))), values, pa.array(np.repeat(times, taken))
+
+
 def count_features(text: str) -> list[int]:
     """The nine count features of a raw text, in their fixed order."""
     return [len(text.split()), *(sum(map(text.count, markers)) for markers in MARKER_FEATURES.values())]

@@ -156,15 +156,14 @@ def features_by_rank_group(corpus: DataFrame, labels: DataFrame) -> DataFrame:
 def top_terms(terms: DataFrame, k: int = 200, shards: int = 64) -> DataFrame:
     """The ``k`` most frequent terms per prompt, weight relative to the prompt's top term.
 
-    ``terms`` holds (essay_set, term) per occurrence.  Counting first shrinks
-    the data to one row per (prompt, term).  Ranking is two-level so no task
-    holds a prompt's whole vocabulary: each term hash shard keeps its own top
+    ``terms`` holds one row per prompt and term, with its count ``n``.
+    Ranking is two-level so no task holds a prompt's whole vocabulary: each
+    term hash shard keeps its own top
     ``k``, and the final ranking sees at most ``shards * k`` rows per prompt.
     Every term lives in one shard, so the result is exact.
     """
-    counts = terms.groupBy("essay_set", "term").agg(F.count(F.lit(1)).alias("n"))
     order = [F.col("n").desc(), F.col("term")]
-    sharded = counts.withColumn("_shard", F.pmod(F.xxhash64("term"), F.lit(shards)))
+    sharded = terms.withColumn("_shard", F.pmod(F.xxhash64("term"), F.lit(shards)))
     local = sharded.withColumn(
         "_r", F.row_number().over(Window.partitionBy("essay_set", "_shard").orderBy(*order))
     ).filter(F.col("_r") <= k)

@@ -132,9 +132,19 @@ def prepare_tokens(
 
 
 def prompt_terms(corpus: DataFrame, stop_words: DataFrame, min_letters: int = 2) -> DataFrame:
-    """(essay_set, term) per occurrence: lower-case letter runs, stop words of any scope removed."""
-    terms = corpus.select("essay_set", "essay_id", F.explode(tx.letter_terms(F.col("essay"))).alias("term"))
-    terms = terms.filter(F.length("term") >= min_letters)
+    """(essay_set, term, n): how often each prompt's essays hold a lower-case letter run, stop words of any scope removed.
+
+    Each batch of texts is counted before its terms leave the worker.
+    """
+    ship_package(corpus.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = words.counts_of_chunks(batch["essay"], batch["essay_set"], words.letter_runs)
+            yield pa.RecordBatch.from_arrays(list(found), names=["essay_set", "run", "times"])
+
+    kind = corpus.schema["essay_set"].dataType.simpleString()
+    runs = corpus.select("essay_set", "essay").mapInArrow(count, f"essay_set {kind}, run string, times long")
+    terms = runs.groupBy("essay_set", F.lower("run").alias("term")).agg(F.sum("times").alias("n")).filter(F.length("term") >= min_letters)
     stops = stop_words.select(F.lower("word").alias("term")).distinct()
-    kept = lookup_join(terms, stops, "term", "left_anti", salt_by=F.xxhash64("essay_id"))
-    return kept.select("essay_set", "term")
+    return lookup_join(terms, stops, "term", "left_anti")

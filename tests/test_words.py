@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gradewell.functions import text as tx
 from gradewell.functions import words
+from gradewell.operators.tokens import prompt_terms
 
 #: Made-up texts with odd letters, marks, markers and white space.
 TEXTS = [
@@ -35,3 +38,13 @@ def test_words_of_a_batch_are_those_of_each_text():
     assert found.to_pylist() == [words.normalized_tokens(text or "") for text in column.to_pylist()]
     assert words.words_of_chunks(column, words.written_words).to_pylist() == [words.written_words(text or "") for text in column.to_pylist()]
     assert words.words_of_chunks(pa.array([], pa.string()), words.written_words).to_pylist() == []
+
+
+def test_terms_of_a_prompt_come_counted(spark):
+    essays = [(i, i % 3 or None, text) for i, text in enumerate([*TEXTS, None, *TEXTS, "the THE The"])]
+    df = spark.createDataFrame(essays, "essay_id long, essay_set int, essay string").coalesce(1)
+    stops = spark.createDataFrame([("The", "default")], "word string, scope string")
+    want = Counter((r[0], term) for r in df.select("essay_set", tx.letter_terms(F.col("essay"))).collect() for term in r[1] if len(term) > 1 and term != "the")
+    got = prompt_terms(df, stops).collect()
+    assert {(r.essay_set, r.term): r.n for r in got} == want and len(got) == len(want)
+    assert prompt_terms(df.limit(0), stops).collect() == []
