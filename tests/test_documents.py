@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gradewell.operators import documents
@@ -34,3 +39,18 @@ def test_texts_become_vectors_in_one_python_pass(spark, small_folder):
     sums = features.pretrained_sums(spark, small_folder, corpus)
     assert sums._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
     assert sums.columns == ["essay_id", "vector"] and sums.count() == 2
+
+
+def test_vectors_are_gathered_in_small_pieces():
+    """Made-up words, 100,000 of them in the batch, whose vectors would take 20 MB at once."""
+    table = pa.array([f"w{i}" for i in range(50)]), np.arange(51 * 50, dtype=np.float32).reshape(51, 50), np.zeros(51, bool)
+    add = documents._add_block(SimpleNamespace(value=table), 50).start()
+    tokens = pa.array([[f"w{i % 50}" for i in range(1000)]] * 100)
+    tracemalloc.start()
+    try:
+        found = add({"tokens": tokens})
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found["_sum"].to_pylist() == [(20 * table[1][:50].sum(0)).tolist()] * 100
+    assert peak < 10_000_000, peak
