@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gradewell.operators import documents
+from gradewell.operators import documents, embeddings
 from gradewell.plans import features
 
 
@@ -54,3 +54,11 @@ def test_vectors_are_gathered_in_small_pieces():
         tracemalloc.stop()
     assert found["_sum"].to_pylist() == [(20 * table[1][:50].sum(0)).tolist()] * 100
     assert peak < 10_000_000, peak
+
+
+def test_tokens_are_counted_inside_their_row(spark):
+    # Made-up tokens for the test.
+    essays = [(1, ["sea", None, "boat", "sea"]), (2, []), (3, None), (4, ["sea"])]
+    counts = embeddings.token_counts(spark.createDataFrame(essays, "essay_id long, tokens array<string>").coalesce(1))
+    assert sorted(map(tuple, counts.collect())) == [(1, "boat", 1), (1, "sea", 2), (4, "sea", 1)]
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
